@@ -306,3 +306,22 @@ def retain_last_runs(spark: SparkSession, base: str) -> DataFrame:
 
 def maintain_tables(spark: SparkSession, base: str) -> DataFrame:
     return maintenance.maintain_tables(table(spark, base, "table_files"))
+
+
+# Streams over the readings table ------------------------------------------------------
+
+
+def streaming_reject_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected readings per reason, counted by a streaming job over the readings table."""
+    from gaugeflow.session import new_run_dir
+    from gaugeflow.streaming import jobs as streams
+
+    return streams.reject_counts(spark, f"{base.rstrip('/')}/readings.parque[t]", new_run_dir(spark, "reject-counts"))
+
+
+def streaming_station_last_seen(spark: SparkSession, base: str) -> DataFrame:
+    """Latest valid reading per station, kept by a stateful streaming job."""
+    from gaugeflow.session import new_run_dir
+    from gaugeflow.streaming import jobs as streams
+
+    return streams.station_last_seen(spark, f"{base.rstrip('/')}/readings.parque[t]", new_run_dir(spark, "last-seen"))
