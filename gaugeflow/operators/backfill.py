@@ -87,13 +87,11 @@ def backfill_plan(
     grid = datasets.select("dataset", F.explode(span).alias("day"))
 
     live = loads if failed_loads is None else loads.join(failed_loads, "load_id", "left_anti")
-    covering = live.select(
-        "load_id",
-        "dataset",
-        "ingestion_ts",
-        F.explode(
-            F.sequence(parse_day("start_day"), parse_day("end_day"))
-        ).alias("day"),
+    ranges = live.select(
+        "load_id", "dataset", "ingestion_ts", parse_day("start_day").alias("s"), parse_day("end_day").alias("e")
+    ).where(F.col("s") <= F.col("e"))
+    covering = ranges.select(
+        "load_id", "dataset", "ingestion_ts", F.explode(F.sequence("s", "e")).alias("day")
     ).where(F.col("day").between(F.lit(lo), F.lit(hi)))
     owner = covering.groupBy("dataset", "day").agg(F.max(load_key()).alias("k")).select(
         "dataset", "day", F.col("k.load_id").alias("load_id")

@@ -9,27 +9,36 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import MISSING_SENTINEL, guarded_percent
 
 
 def learned_value_bounds(
-    stored: DataFrame, split_day: str = "2010-08-01", coverage: float = 0.99, sentinel: int = MISSING_SENTINEL
+    stored: DataFrame, split_day: str = "2010-08-01", coverage_percent: int = 99, sentinel: int = MISSING_SENTINEL
 ) -> DataFrame:
     """Flag readings from ``split_day`` on that exceed the station's learned bound.
 
-    The bound is the smallest training value v with at least ``coverage`` of the
-    station's training values at most v: the discrete percentile. Spark keeps a
-    value-to-frequency map per station, so memory follows distinct values, not rows.
+    The bound is the smallest training value v with at least ``coverage_percent``
+    of the station's training values at most v (a discrete percentile). It is
+    found exactly with integer arithmetic on per-(station, value) counts, so a
+    station's work grows with its distinct values, not with its readings.
     """
     present = stored.where(F.col("value") != F.lit(sentinel))
     split = F.lit(dt.date.fromisoformat(split_day))
+    counts = present.where(F.col("event_date") < split).groupBy("station", "value").agg(F.count("*").alias("n"))
+    by_value = Window.partitionBy("station").orderBy("value")
+    ranked = counts.select(
+        "station",
+        "value",
+        F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("n").over(Window.partitionBy("station")).alias("total"),
+    )
     bounds = (
-        present.where(F.col("event_date") < split)
+        ranked.where(F.col("cum") * 100 >= F.col("total") * coverage_percent)
         .groupBy("station")
-        .agg(F.expr(f"percentile_disc({coverage}) WITHIN GROUP (ORDER BY value)").cast("int").alias("bound"))
+        .agg(F.min("value").alias("bound"))
     )
     scored = present.where(F.col("event_date") >= split).join(bounds, "station")
     return scored.where(F.col("value") > F.col("bound")).select("station", "eventtime", "value", "bound")
