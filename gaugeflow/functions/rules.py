@@ -30,10 +30,15 @@ class Rule:
     reason: str
 
 
-def default_rules() -> list[Rule]:
-    """The rules in order: parseable event time, then required fields, then sign."""
+def default_rules(eventtime: Column | None = None) -> list[Rule]:
+    """The rules in order: parseable event time, then required fields, then sign.
+
+    ``eventtime`` is the parsed event time when the caller has already parsed
+    it; by default the ``date`` text is parsed here.
+    """
+    parsed = parse_event_time("date") if eventtime is None else eventtime
     return [
-        Rule(parse_event_time("date").isNull(), REASON_EVENTTIME),
+        Rule(parsed.isNull(), REASON_EVENTTIME),
         Rule(F.col("datatype").isNull(), REASON_DATATYPE),
         Rule(F.col("station").isNull(), REASON_STATION),
         Rule(F.col("value").isNull(), REASON_VALUE_NULL),

@@ -31,10 +31,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.columns import MISSING_SENTINEL, event_day, guarded_percent, parse_event_time
+from gaugeflow.functions.columns import MISSING_SENTINEL, event_day, guarded_percent
 from gaugeflow.functions.rules import Rule
 from gaugeflow.jobs.store import LOAD_REPORT, METRICS_RUN, TableStore
-from gaugeflow.operators.feed import RAW_COLUMNS, classify_rows, conform_raw, normalize
+from gaugeflow.operators.feed import RAW_COLUMNS, classify_parsed, conform_raw, normalize
 from gaugeflow.operators.state import upsert
 from gaugeflow.schemas import BAD_COLUMNS, GOOD, METRICS_COLUMNS, STATE
 from gaugeflow.session import configure
@@ -116,7 +116,7 @@ class ObservationJob:
 
     def load_order(self) -> list[Row]:
         """The load log in load order; repeated log rows are copies of one load."""
-        loads = self.load_runs.dropDuplicates(["load_id"]).orderBy("ingestion_ts", "load_id")
+        loads = self.load_runs.distinct().orderBy("ingestion_ts", "load_id")
         return loads.collect()
 
     def raw_rows(self, load: Row) -> tuple[DataFrame | None, int | None, int | None]:
@@ -147,7 +147,7 @@ class ObservationJob:
         result = LoadResult(lid, ts, "failed", pages_expected=expected, pages_fetched=fetched)
         if raw is None:
             return result
-        classified = classify_rows(raw, self.rules).withColumn("ingestion_ts", F.lit(ts).cast("long"))
+        classified = classify_parsed(raw, self.rules).withColumn("ingestion_ts", F.lit(ts).cast("long"))
         classified = classified.withColumn("dataset", F.lit(load["dataset"]))
         # Materialise once: both branches below read the same rows.
         classified = classified.checkpoint(eager=True)
@@ -155,7 +155,7 @@ class ObservationJob:
         stats = classified.agg(
             F.count("*").alias("raw"),
             F.count_if(F.col("bad_reason").isNotNull()).alias("bad"),
-            F.collect_set(F.when(F.col("bad_reason").isNull(), event_day(parse_event_time("date")))).alias("days"),
+            F.collect_set(F.when(F.col("bad_reason").isNull(), event_day("eventtime"))).alias("days"),
         ).first()
         result.status = "ok" if stats["raw"] else "empty"
         result.good_rows, result.bad_rows = stats["raw"] - stats["bad"], stats["bad"]

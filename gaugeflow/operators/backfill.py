@@ -99,7 +99,7 @@ def backfill_plan(
     delivered = raw.select("load_id", event_day(parse_event_time("date")).alias("day")).where(
         F.col("day").isNotNull()
     ).groupBy("load_id", "day").agg(F.count("*").alias("delivered"))
-    reported = source_day_counts.dropDuplicates(["load_id", "day"]).select("load_id", "day", "reported_rows")
+    reported = source_day_counts.select("load_id", "day", "reported_rows").distinct()
     short = (
         owner.join(reported, ["load_id", "day"])
         .join(delivered, ["load_id", "day"], "left")

@@ -17,7 +17,7 @@ def ceil_div(n: Column, d: Column) -> Column:
 
 def distinct_loads(load_runs: DataFrame) -> DataFrame:
     """One row per load: repeated log rows of a load are identical copies."""
-    return load_runs.dropDuplicates(["load_id"])
+    return load_runs.distinct()
 
 
 def load_key(ts: str = "ingestion_ts", load_id: str = "load_id") -> Column:

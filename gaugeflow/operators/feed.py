@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import epoch_millis, event_day, parse_event_time, split_attributes
-from gaugeflow.functions.rules import Rule, first_failed_rule
+from gaugeflow.functions.rules import Rule, default_rules, first_failed_rule
 from gaugeflow.operators.common import distinct_loads, load_key, small
 from gaugeflow.schemas import BAD_COLUMNS, GOOD_COLUMNS, RAW
-from gaugeflow.sources.pages import decode_responses, failed_loads, page_responses
+from gaugeflow.session import materialize
+from gaugeflow.sources.tables import spread
+from gaugeflow.sources.pages import decode_responses, failed_load_ids, page_responses
 
 RAW_COLUMNS = [f.name for f in RAW.fields]
 
@@ -44,11 +46,22 @@ def classify_rows(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFr
     return raw.withColumn("bad_reason", first_failed_rule(rules))
 
 
+def classify_parsed(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Parse the event time once into ``eventtime``, then add ``bad_reason``.
+
+    With the default rules the first rule tests the parsed column, so the date
+    text is parsed once per row however many steps use it.
+    """
+    parsed = raw.withColumn("eventtime", parse_event_time("date"))
+    return parsed.withColumn("bad_reason", first_failed_rule(rules or default_rules(F.col("eventtime"))))
+
+
 def normalize(df: DataFrame) -> DataFrame:
-    """Add event time, event day, epoch milliseconds and split flags."""
+    """Add event time (unless already parsed), event day, epoch milliseconds and split flags."""
+    if "eventtime" not in df.columns:
+        df = df.withColumn("eventtime", parse_event_time("date"))
     return (
-        df.withColumn("eventtime", parse_event_time("date"))
-        .withColumn("event_date", event_day("eventtime"))
+        df.withColumn("event_date", event_day("eventtime"))
         .withColumn("date_epoch_ms", epoch_millis("eventtime"))
         .withColumn("attributes_arr", split_attributes("attributes"))
     )
@@ -103,19 +116,35 @@ class Feed:
 
     @cached_property
     def responses(self) -> DataFrame | None:
-        return None if self.feed_pages is None else page_responses(self.feed_pages)
+        """Each page's last response, parsed once and checkpointed for reuse."""
+        if self.feed_pages is None:
+            return None
+        return page_responses(self.feed_pages).checkpoint(eager=True)
 
     @cached_property
+    def failed_ids(self) -> list[int]:
+        """Paged loads whose responses are not all complete 200 bodies.
+
+        Resolved once into a list (bounded by the number of loads), so every
+        plan that needs it filters by literal ids instead of re-deriving it.
+        """
+        return [] if self.responses is None else failed_load_ids(self.responses)
+
+    @property
     def failed(self) -> DataFrame | None:
-        """Paged loads whose responses are not all complete 200 bodies."""
-        return None if self.responses is None else F.broadcast(failed_loads(self.responses))
+        if self.responses is None:
+            return None
+        spark = self.load_runs.sparkSession
+        return spark.createDataFrame([(i,) for i in self.failed_ids], "load_id bigint")
 
     def delivered(self) -> DataFrame:
         """Raw rows of every load as delivered, before the load log is consulted."""
-        rows = conform_raw(self.readings.select("load_id", "page_offset", *RAW_COLUMNS))
+        rows = conform_raw(spread(self.readings.select("load_id", "page_offset", *RAW_COLUMNS)))
         if self.responses is not None:
-            rows = rows.unionByName(conform_raw(decode_responses(self.responses)))
-            rows = rows.join(self.failed, "load_id", "left_anti")
+            failed = self.failed_ids
+            rows = rows.unionByName(conform_raw(decode_responses(self.responses, failed)))
+            if failed:
+                rows = rows.where(~F.col("load_id").isin(failed))
         return rows
 
     def raw(self) -> DataFrame:
@@ -123,15 +152,34 @@ class Feed:
         loads = self.loads.select("load_id", "dataset", "ingestion_ts")
         return self.delivered().join(loads, "load_id")
 
+    @cached_property
+    def _classified(self) -> DataFrame:
+        """Every raw row classified and, when valid, normalised: computed once.
+
+        The table is written once to the shared folder; every later step of the
+        job (owners, stored rows, rejects, audits) reads it instead of parsing
+        and validating the raw input again.
+        """
+        rows = normalize(classify_parsed(self.raw(), self.rules))
+        valid = F.col("bad_reason").isNull()
+        rows = rows.select(
+            *[c for c in rows.columns if c not in ("attributes_arr", "event_date", "date_epoch_ms")],
+            F.when(valid, F.col("attributes_arr")).alias("attributes_arr"),
+            F.when(valid, F.col("event_date")).alias("event_date"),
+            F.when(valid, F.col("date_epoch_ms")).alias("date_epoch_ms"),
+        )
+        return materialize(rows, "classified")
+
     def classified(self) -> DataFrame:
-        return classify_rows(self.raw(), self.rules)
+        """Raw rows with ``bad_reason``; ``eventtime`` holds the parsed date (or null)."""
+        return self._classified.drop("attributes_arr", "event_date", "date_epoch_ms")
 
     def valid(self) -> DataFrame:
         """Valid rows of every load, normalised, with load id, dataset and stamp."""
-        return valid_rows(self.classified())
+        return self._classified.where(F.col("bad_reason").isNull()).drop("bad_reason")
 
     def rejected(self) -> DataFrame:
-        return rejected_rows(self.classified())
+        return rejected_rows(self.classified()).drop("eventtime")
 
     def owners(self) -> DataFrame:
         return owners_of_days(self.valid())

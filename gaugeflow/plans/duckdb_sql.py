@@ -38,8 +38,10 @@ page_rows AS (
          json_extract_string(rec, '$.datatype') AS datatype,
          json_extract_string(rec, '$.station') AS station,
          json_extract_string(rec, '$.attributes') AS attributes,
-         CASE WHEN json_type(rec, '$.value') IN ('BIGINT', 'UBIGINT')
-              THEN TRY_CAST(json_extract_string(rec, '$.value') AS INTEGER) END AS value
+         CASE WHEN json_type(rec, '$.value') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+               AND TRY_CAST(json_extract_string(rec, '$.value') AS DOUBLE)
+                   = floor(TRY_CAST(json_extract_string(rec, '$.value') AS DOUBLE))
+              THEN TRY_CAST(TRY_CAST(json_extract_string(rec, '$.value') AS DOUBLE) AS INTEGER) END AS value
   FROM records
 ),
 delivered AS (

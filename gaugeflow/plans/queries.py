@@ -155,12 +155,12 @@ def reading_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeated_rows_by_load(spark: SparkSession, base: str) -> DataFrame:
-    return audits.repeated_rows_by_load(feed(spark, base).raw())
+    return audits.repeated_rows_by_load(feed(spark, base).classified())
 
 
 def late_rows_report(spark: SparkSession, base: str) -> DataFrame:
     f = feed(spark, base)
-    return audits.late_rows_report(f.raw(), f.loads)
+    return audits.late_rows_report(f.classified(), f.loads)
 
 
 def replay_day_diff(spark: SparkSession, base: str) -> DataFrame:
@@ -225,7 +225,7 @@ def check_missing_days(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_daily_counts(spark: SparkSession, base: str) -> DataFrame:
-    return checks.check_daily_counts(feed(spark, base).raw(), table(spark, base, "source_day_counts"))
+    return checks.check_daily_counts(feed(spark, base).classified(), table(spark, base, "source_day_counts"))
 
 
 def check_value_range(spark: SparkSession, base: str) -> DataFrame:
@@ -279,7 +279,7 @@ def backfill_plan(spark: SparkSession, base: str) -> DataFrame:
     stored_days = f.owners().select("dataset", "event_date")
     return backfill.backfill_plan(
         distinct_loads(f.load_runs),
-        f.raw(),
+        f.classified(),
         stored_days,
         table(spark, base, "source_day_counts"),
         f.failed,

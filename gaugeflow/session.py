@@ -5,12 +5,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: event times are read and bucketed in UTC, the
 # strict datetime parser rejects near-miss dates instead of raising, and
-# adaptive execution re-plans joins and shuffle sizes at run time.
+# adaptive execution re-plans joins and shuffle sizes at run time. A file-open
+# cost of 1 MiB lets Spark split a small input across all cores (it divides the
+# input bytes by the core count, but never below the open cost); large inputs
+# are still cut at the 128 MiB partition size.
 SESSION_SETTINGS = {
+    "spark.sql.files.openCostInBytes": str(1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.timeParserPolicy": "CORRECTED",
     "spark.sql.adaptive.enabled": "true",
@@ -51,3 +55,15 @@ _LOCAL_DIRS: dict[str, str] = {}
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/gaugeflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Later steps read the written table (column-pruned, without recomputing its
+    lineage), and a lost executor costs a re-read instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from gaugeflow.operators.common import ceil_div, distinct_loads
 
@@ -32,21 +33,65 @@ def page_plan(load_runs: DataFrame) -> DataFrame:
     )
 
 
+# The parts of a page body that are read. ``value`` is read as a number: a
+# string there (or a body that is not JSON at all) marks the page as corrupt.
+PAGE_SCHEMA = StructType(
+    [
+        StructField(
+            "results",
+            ArrayType(
+                StructType(
+                    [
+                        StructField("date", StringType()),
+                        StructField("datatype", StringType()),
+                        StructField("station", StringType()),
+                        StructField("attributes", StringType()),
+                        StructField("value", DoubleType()),
+                    ]
+                )
+            ),
+        ),
+        StructField("_corrupt_record", StringType()),
+    ]
+)
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
+def latest_attempts(feed_pages: DataFrame) -> DataFrame:
+    """The last attempt of each (load, page), found without moving bodies.
+
+    A small aggregate of (load, page, attempt) is broadcast back to the scan.
+    """
+    last = feed_pages.groupBy("load_id", "page_offset").agg(F.max("attempt").alias("attempt"))
+    return feed_pages.join(F.broadcast(last), ["load_id", "page_offset", "attempt"], "left_semi")
+
+
 def page_responses(feed_pages: DataFrame) -> DataFrame:
-    """The response of each (load, page): its highest attempt, parsed strictly.
+    """The response of each (load, page): its last attempt, parsed once.
 
-    ``doc`` is the body as a variant, null when the body is not complete JSON.
-    ``ok`` is true when the status is 200 and the body parsed.
+    ``ok`` is true when the status is 200 and the body is complete JSON;
+    ``records`` holds its ``results`` array (null when absent or not an array).
+    Bodies are parsed with a fixed schema; only a body the schema parser flags
+    is checked again with a strict JSON parser, so a page whose values merely
+    have an unexpected type is not mistaken for a broken one.
     """
-    latest = feed_pages.groupBy("load_id", "page_offset").agg(
-        F.max_by(F.struct("http_status", "body"), "attempt").alias("r")
+    parsed = latest_attempts(feed_pages).select(
+        "load_id",
+        "page_offset",
+        "http_status",
+        "body",
+        F.from_json("body", PAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("p"),
+    )
+    broken = F.col("p").isNull() | (
+        F.col("p._corrupt_record").isNotNull() & F.try_parse_json(F.col("body")).isNull()
     )
-    return latest.select(
+    return parsed.select(
         "load_id",
         "page_offset",
-        F.col("r.http_status").alias("http_status"),
-        F.try_parse_json(F.col("r.body")).alias("doc"),
-    ).withColumn("ok", (F.col("http_status") == 200) & F.col("doc").isNotNull())
+        "http_status",
+        ((F.col("http_status") == 200) & ~broken).alias("ok"),
+        F.when(~broken, F.col("p.results")).alias("records"),
+    )
 
 
 def failed_loads(responses: DataFrame) -> DataFrame:
@@ -54,35 +99,43 @@ def failed_loads(responses: DataFrame) -> DataFrame:
     return responses.groupBy("load_id").agg(F.bool_and("ok").alias("all_ok")).where(~F.col("all_ok")).select("load_id")
 
 
-def _record_value(rec: F.Column) -> F.Column:
-    """A record's value as INT: a JSON integer within INT range, else null."""
-    raw = F.try_variant_get(rec, "$.value", "variant")
-    return F.when(F.schema_of_variant(raw) == F.lit("BIGINT"), F.try_variant_get(raw, "$", "int"))
+def record_value(v: F.Column) -> F.Column:
+    """A JSON number as INT when it has no fractional part and fits, else null."""
+    return F.when((v == F.floor(v)) & v.between(INT_MIN, INT_MAX), v.cast("int"))
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
-    """Records of the successful loads, one raw row per element of ``results``."""
-    good_loads = responses.groupBy("load_id").agg(F.bool_and("ok").alias("all_ok")).where("all_ok").select("load_id")
-    ok = responses.join(good_loads, "load_id", "left_semi")
-    records = ok.select(
-        "load_id",
-        "page_offset",
-        F.explode(F.try_variant_get(F.col("doc"), "$.results", "array<variant>")).alias("rec"),
-    )
+def decode_responses(responses: DataFrame, failed_ids: list[int] | None = None) -> DataFrame:
+    """Records of the successful loads, one raw row per element of ``results``.
+
+    ``failed_ids`` lists the failed loads when the caller already knows them;
+    otherwise they are found with an aggregate over the responses.
+    """
+    if failed_ids is None:
+        good_loads = responses.groupBy("load_id").agg(F.bool_and("ok").alias("all_ok")).where("all_ok")
+        ok = responses.join(good_loads.select("load_id"), "load_id", "left_semi")
+    else:
+        ok = responses.where(~F.col("load_id").isin(failed_ids)) if failed_ids else responses
+    records = ok.select("load_id", "page_offset", F.explode("records").alias("rec"))
     return records.select(
         F.col("load_id").cast("long"),
         F.col("page_offset").cast("int"),
-        F.try_variant_get("rec", "$.date", "string").alias("date"),
-        F.try_variant_get("rec", "$.datatype", "string").alias("datatype"),
-        F.try_variant_get("rec", "$.station", "string").alias("station"),
-        F.try_variant_get("rec", "$.attributes", "string").alias("attributes"),
-        _record_value(F.col("rec")).alias("value"),
+        F.col("rec.date").alias("date"),
+        F.col("rec.datatype").alias("datatype"),
+        F.col("rec.station").alias("station"),
+        F.col("rec.attributes").alias("attributes"),
+        record_value(F.col("rec.value")).alias("value"),
     )
 
 
+def failed_load_ids(responses: DataFrame) -> list[int]:
+    """Ids of the failed loads. The list is bounded by the number of loads."""
+    return sorted(r["load_id"] for r in failed_loads(responses).collect())
+
+
 def decode_pages(feed_pages: DataFrame) -> DataFrame:
     """Raw rows from recorded pages, each page once, failed loads dropped."""
-    return decode_responses(page_responses(feed_pages))
+    responses = page_responses(feed_pages).checkpoint(eager=True)
+    return decode_responses(responses, failed_load_ids(responses))
 
 
 def page_fetch_report(feed_pages: DataFrame, load_runs: DataFrame) -> DataFrame:
@@ -91,8 +144,8 @@ def page_fetch_report(feed_pages: DataFrame, load_runs: DataFrame) -> DataFrame:
     per_page = responses.select(
         "load_id",
         "ok",
-        F.coalesce(F.size(F.try_variant_get(F.col("doc"), "$.results", "array<variant>")), F.lit(0)).alias("n"),
-    ).withColumn("n", F.greatest(F.col("n"), F.lit(0)))
+        F.greatest(F.coalesce(F.size("records"), F.lit(0)), F.lit(0)).alias("n"),
+    )
     fetched = per_page.groupBy("load_id").agg(
         F.count("*").alias("pages_seen"),
         F.bool_and("ok").alias("all_ok"),
