@@ -361,8 +361,39 @@ class ObservationJob:
 
     # Whole job ------------------------------------------------------------------------
 
-    def run(self, additive: bool = True, replay_safe: bool = True) -> DataFrame:
-        """Init, then ingest and fold every unfinished load in order; returns the reports."""
+    def maintain(self, target_bytes: int | None = None, keep_runs: int = 3) -> DataFrame:
+        """Compact fragmented partitions and expire old runs; one report row per table.
+
+        Covers the fact table, the quarantine table, the day partials and the
+        keyed tables (metrics and state). Rows never change.
+        """
+        from gaugeflow.jobs import maintenance as m
+        from gaugeflow.jobs.store import BAD_STORED, DAY_COUNTS
+
+        target = target_bytes or m.TARGET_FILE_BYTES
+        report = []
+        partitioned = [("good", GOOD, ("dataset", "event_date")), ("bad", BAD_STORED, ("load_id",)),
+                       ("station_day_counts", DAY_COUNTS, ("dataset", "event_date"))]
+        for name, schema, parts in partitioned:
+            before = m.file_count(self.store, name)
+            if name != "bad":
+                self.stop(f"compact:{name}")
+                m.compact_table(self.store, name, schema, parts, target)
+            report.append((name, before, m.file_count(self.store, name), None, None))
+        for name in (REPLAY_SAFE, ADDITIVE, "pipeline_state"):
+            before = m.file_count(self.store, name)
+            runs_before, runs_kept = m.expire_runs(self.store, name, keep_runs, self.store.written)
+            report.append((name, before, m.file_count(self.store, name), runs_before, runs_kept))
+        return self.spark.createDataFrame(
+            report,
+            "table_name string, files_before long, files_after long, runs_before long, runs_kept long",
+        )
+
+    def run(self, additive: bool = True, replay_safe: bool = True, maintain: bool = False) -> DataFrame:
+        """Init, then ingest and fold every unfinished load in order; returns the reports.
+
+        Maintenance (compaction and run expiry) runs at the end only when asked.
+        """
         self.init()
         self._reconcile_state([c for c, on in ((ADDITIVE, additive), (REPLAY_SAFE, replay_safe)) if on])
         finished = self._finished()
@@ -387,4 +418,6 @@ class ObservationJob:
             if result.status == "ok" and result.good_rows:
                 watermark_after = max(watermark_after, result.ingestion_ts)
             self._report(result, watermark_after)
+        if maintain:
+            self.maintain()
         return self.reports()

@@ -71,6 +71,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        # Run folders written through this object, the only ones it may expire.
+        self.written: set[str] = set()
 
     # Paths ---------------------------------------------------------------
 
@@ -148,7 +150,9 @@ class TableStore:
 
     def write_run(self, df: DataFrame, name: str, run: int) -> None:
         """Write a whole keyed table as run ``run``; repeating a run rewrites it."""
-        df.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/run={run}")
+        path = f"{self.path(name)}/run={run}"
+        df.coalesce(1).write.mode("overwrite").parquet(path)
+        self.written.add(path)
 
     def next_run(self, name: str) -> int:
         runs = self.runs(name)

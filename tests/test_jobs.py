@@ -97,3 +97,17 @@ def test_restarts_end_with_the_uninterrupted_tables(spark, plain, stops):
     assert bag(store.bad()) == bag(plain.store.bad())
     assert bag(store.state(), ["pipeline_name", "last_ingestion_ts_ms"]) == bag(plain.store.state(), ["pipeline_name", "last_ingestion_ts_ms"])
     assert bag(job.reports().drop("pages_expected", "pages_fetched")) == bag(plain.reports().drop("pages_expected", "pages_fetched"))
+
+
+def test_maintenance_compacts_without_changing_rows(spark):
+    store = TableStore(spark, scratch())
+    job = ObservationJob(spark, store, readings(spark, ROWS), load_runs(spark, LOADS), clock=clock())
+    job.run()
+    good_before, metrics_before = bag(store.good()), metrics(store, REPLAY_SAFE)
+    counts_before = bag(store.day_counts().drop("updated_at_ms"))
+    report = {r["table_name"]: r for r in job.maintain(keep_runs=2).collect()}
+    assert bag(store.good()) == good_before
+    assert bag(store.day_counts().drop("updated_at_ms")) == counts_before
+    assert metrics(store, REPLAY_SAFE) == metrics_before
+    assert report["good"]["files_after"] <= report["good"]["files_before"]
+    assert report[REPLAY_SAFE]["runs_kept"] == 2 and len(store.runs(REPLAY_SAFE)) == 2
