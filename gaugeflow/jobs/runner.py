@@ -30,6 +30,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from gaugeflow.functions.columns import MISSING_SENTINEL, event_day, guarded_percent
 from gaugeflow.functions.rules import Rule
@@ -98,6 +99,8 @@ class ObservationJob:
         self.stop = stop or (lambda label: None)
         self.sentinel = sentinel
         self._watermarks: dict[str, tuple[int, int]] = {}
+        self._parsed: DataFrame | None = None
+        self._paged: set[int] | None = None
         self._pending_state: dict[str, int] = {}
 
     # Stages ------------------------------------------------------------------
@@ -127,8 +130,8 @@ class ObservationJob:
         lid = load["load_id"]
         rows = conform_raw(self.readings.where(F.col("load_id") == F.lit(lid)).select("load_id", *RAW_COLUMNS))
         expected = fetched = None
-        if self.feed_pages is not None:
-            responses = page_responses(self.feed_pages.where(F.col("load_id") == F.lit(lid)))
+        if self.feed_pages is not None and lid in self._paged_loads():
+            responses = self._responses().where(F.col("load_id") == F.lit(lid))
             summary = responses.agg(F.count("*").alias("n"), F.bool_and("ok").alias("ok")).first()
             if summary["n"]:
                 fetched = summary["n"]
@@ -140,6 +143,18 @@ class ObservationJob:
                 rows = rows.unionByName(conform_raw(decode_responses(responses).drop("page_offset")))
         return rows, expected, fetched
 
+    def _responses(self) -> DataFrame:
+        """Every page's last response, parsed once per job and checkpointed."""
+        if self._parsed is None:
+            self._parsed = page_responses(self.feed_pages).checkpoint(eager=True)
+        return self._parsed
+
+    def _paged_loads(self) -> set[int]:
+        """Loads with recorded pages (a set bounded by the number of loads)."""
+        if self._paged is None:
+            self._paged = {r["load_id"] for r in self.feed_pages.select("load_id").distinct().collect()}
+        return self._paged
+
     def ingest(self, load: Row) -> LoadResult:
         """Validate one load and write its valid and rejected rows."""
         lid, ts = load["load_id"], load["ingestion_ts"]
@@ -149,8 +164,10 @@ class ObservationJob:
             return result
         classified = classify_parsed(raw, self.rules).withColumn("ingestion_ts", F.lit(ts).cast("long"))
         classified = classified.withColumn("dataset", F.lit(load["dataset"]))
-        # Materialise once: both branches below read the same rows.
-        classified = classified.checkpoint(eager=True)
+        # Materialise once: both branches below read the same rows. The lineage
+        # is an immutable table plus the checkpointed page responses, so a lost
+        # block is recomputed to the same rows.
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         valid = normalize(classified.where(F.col("bad_reason").isNull()))
         stats = classified.agg(
             F.count("*").alias("raw"),
@@ -160,13 +177,16 @@ class ObservationJob:
         result.status = "ok" if stats["raw"] else "empty"
         result.good_rows, result.bad_rows = stats["raw"] - stats["bad"], stats["bad"]
         result.days = sorted(stats["days"])
-        if result.good_rows:
-            self.stop("good")
-            self.store.overwrite_partitions(valid.select(*GOOD.fieldNames()), "good", "dataset", "event_date")
-        if result.bad_rows:
-            self.stop("bad")
-            bad = classified.where(F.col("bad_reason").isNotNull()).select(*BAD_COLUMNS, "load_id")
-            self.store.overwrite_partitions(bad, "bad", "load_id")
+        try:
+            if result.good_rows:
+                self.stop("good")
+                self.store.overwrite_partitions(valid.select(*GOOD.fieldNames()), "good", "dataset", "event_date")
+            if result.bad_rows:
+                self.stop("bad")
+                bad = classified.where(F.col("bad_reason").isNotNull()).select(*BAD_COLUMNS, "load_id")
+                self.store.overwrite_partitions(bad, "bad", "load_id")
+        finally:
+            classified.unpersist()
         return result
 
     # Metric folds ---------------------------------------------------------------
