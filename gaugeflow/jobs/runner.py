@@ -35,6 +35,7 @@ from pyspark.storagelevel import StorageLevel
 from gaugeflow.functions.columns import MISSING_SENTINEL, event_day, guarded_percent
 from gaugeflow.functions.rules import Rule
 from gaugeflow.jobs.store import LOAD_REPORT, METRICS_RUN, TableStore
+from gaugeflow.operators.common import small
 from gaugeflow.operators.feed import RAW_COLUMNS, classify_parsed, conform_raw, normalize
 from gaugeflow.operators.state import upsert
 from gaugeflow.schemas import BAD_COLUMNS, GOOD, METRICS_COLUMNS, STATE
@@ -299,7 +300,7 @@ class ObservationJob:
         if covered is None:
             return False
         touched = partials.select("dataset", "event_date").distinct()
-        old = self.store.day_counts().join(F.broadcast(touched), ["dataset", "event_date"], "left_semi")
+        old = self.store.day_counts().join(small(touched), ["dataset", "event_date"], "left_semi")
         delta = (
             partials.select("station", "total", "missing")
             .unionByName(old.select("station", (-F.col("total")).alias("total"), (-F.col("missing")).alias("missing")))

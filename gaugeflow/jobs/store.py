@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
-from gaugeflow.schemas import GOOD, METRICS, STATE, _schema
+from gaugeflow.schemas import GOOD, METRICS, STATE, nullable_schema
 from pyspark.sql.types import DateType as _DateType
 
-BAD_STORED = _schema(
+BAD_STORED = nullable_schema(
     ("date", StringType()),
     ("datatype", StringType()),
     ("station", StringType()),
@@ -35,7 +35,7 @@ BAD_STORED = _schema(
     ("load_id", LongType()),
 )
 
-DAY_COUNTS = _schema(
+DAY_COUNTS = nullable_schema(
     ("station", StringType()),
     ("total", LongType()),
     ("missing", LongType()),
@@ -47,10 +47,10 @@ DAY_COUNTS = _schema(
 # Metrics runs carry the load they cover: its stamp and id (for tied stamps).
 METRICS_RUN = StructType(
     METRICS.fields
-    + _schema(("covered_ingestion_ts", LongType()), ("covered_load_id", LongType())).fields
+    + nullable_schema(("covered_ingestion_ts", LongType()), ("covered_load_id", LongType())).fields
 )
 
-LOAD_REPORT = _schema(
+LOAD_REPORT = nullable_schema(
     ("load_id", LongType()),
     ("ingestion_ts", LongType()),
     ("status", StringType()),

@@ -13,12 +13,12 @@ from pyspark.sql.types import (
 )
 
 
-def _schema(*fields: tuple[str, object]) -> StructType:
+def nullable_schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
 # A raw reading as a feed delivers it.
-RAW = _schema(
+RAW = nullable_schema(
     ("date", StringType()),
     ("datatype", StringType()),
     ("station", StringType()),
@@ -27,9 +27,9 @@ RAW = _schema(
 )
 
 # Raw readings as stored per load and page.
-READINGS = _schema(("load_id", LongType()), ("page_offset", IntegerType()), *[(f.name, f.dataType) for f in RAW])
+READINGS = nullable_schema(("load_id", LongType()), ("page_offset", IntegerType()), *[(f.name, f.dataType) for f in RAW])
 
-LOAD_RUNS = _schema(
+LOAD_RUNS = nullable_schema(
     ("load_id", LongType()),
     ("dataset", StringType()),
     ("start_day", StringType()),
@@ -39,7 +39,7 @@ LOAD_RUNS = _schema(
     ("ingestion_ts", LongType()),
 )
 
-FEED_PAGES = _schema(
+FEED_PAGES = nullable_schema(
     ("load_id", LongType()),
     ("page_offset", IntegerType()),
     ("attempt", IntegerType()),
@@ -48,20 +48,20 @@ FEED_PAGES = _schema(
     ("body", StringType()),
 )
 
-SOURCE_DAY_COUNTS = _schema(
+SOURCE_DAY_COUNTS = nullable_schema(
     ("load_id", LongType()),
     ("dataset", StringType()),
     ("day", DateType()),
     ("reported_rows", LongType()),
 )
 
-STATE_UPDATES = _schema(
+STATE_UPDATES = nullable_schema(
     ("pipeline_name", StringType()),
     ("last_ingestion_ts_ms", LongType()),
     ("updated_at_ms", LongType()),
 )
 
-TABLE_FILES = _schema(
+TABLE_FILES = nullable_schema(
     ("file_path", StringType()),
     ("table_name", StringType()),
     ("dataset", StringType()),
@@ -72,7 +72,7 @@ TABLE_FILES = _schema(
     ("committed_at", TimestampType()),
 )
 
-BACKFILL_REQUESTS = _schema(
+BACKFILL_REQUESTS = nullable_schema(
     ("request_id", LongType()),
     ("dataset", StringType()),
     ("start_day", StringType()),
@@ -93,7 +93,7 @@ INPUT_TABLES = {
 
 # The validated fact table, partitioned by dataset and event day. load_id is
 # kept beside the load stamp so that loads with tied stamps stay distinct.
-GOOD = _schema(
+GOOD = nullable_schema(
     ("eventtime", TimestampType()),
     ("datatype", StringType()),
     ("station", StringType()),
@@ -123,13 +123,13 @@ BAD_COLUMNS = ["date", "datatype", "station", "attributes", "value", "bad_reason
 METRICS_COLUMNS = ["station", "total_observations", "missing_observations", "missing_pct", "updated_at_ms"]
 STATE_COLUMNS = ["pipeline_name", "last_ingestion_ts_ms", "updated_at_ms"]
 
-STATE = _schema(
+STATE = nullable_schema(
     ("pipeline_name", StringType()),
     ("last_ingestion_ts_ms", LongType()),
     ("updated_at_ms", LongType()),
 )
 
-METRICS = _schema(
+METRICS = nullable_schema(
     ("station", StringType()),
     ("total_observations", LongType()),
     ("missing_observations", LongType()),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from gaugeflow.operators.common import ceil_div, distinct_loads
+from gaugeflow.operators.common import ceil_div, distinct_loads, small
 
 
 def page_plan(load_runs: DataFrame) -> DataFrame:
@@ -60,10 +60,12 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 def latest_attempts(feed_pages: DataFrame) -> DataFrame:
     """The last attempt of each (load, page), found without moving bodies.
 
-    A small aggregate of (load, page, attempt) is broadcast back to the scan.
+    The (load, page, attempt) aggregate reads three small columns. It has one
+    row per page, so it is broadcast back to the scan only after its size is
+    checked; a feed with more pages than that is joined by shuffle.
     """
     last = feed_pages.groupBy("load_id", "page_offset").agg(F.max("attempt").alias("attempt"))
-    return feed_pages.join(F.broadcast(last), ["load_id", "page_offset", "attempt"], "left_semi")
+    return feed_pages.join(small(last), ["load_id", "page_offset", "attempt"], "left_semi")
 
 
 def page_responses(feed_pages: DataFrame) -> DataFrame:
