@@ -232,7 +232,7 @@ def check_value_range(spark: SparkSession, base: str) -> DataFrame:
     return checks.check_value_range(stored(spark, base), lo=0, hi=300)
 
 
-# Reference instant and allowed age of the freshness check.
+# Fixed instant and allowed age of the freshness check.
 FRESHNESS_NOW_MS = 1293840000000
 FRESHNESS_MAX_AGE_MS = 86_400_000
 
