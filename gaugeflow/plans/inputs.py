@@ -20,7 +20,7 @@ FEED_TABLES = ("readings", "load_runs", "feed_pages")
 _PREPARED: dict[tuple, Feed] = {}
 
 
-def _signature(spark: SparkSession, base: str, names: tuple[str, ...]) -> tuple:
+def input_signature(spark: SparkSession, base: str, names: tuple[str, ...]) -> tuple:
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     out = []
@@ -41,7 +41,7 @@ def feed(spark: SparkSession, base: str, paged: bool = True) -> Feed:
     """
     configure(spark)
     names = FEED_TABLES if paged else FEED_TABLES[:2]
-    key = (spark.sparkContext.applicationId, base.rstrip("/"), paged, _signature(spark, base, names))
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), paged, input_signature(spark, base, names))
     if key not in _PREPARED:
         _PREPARED[key] = Feed(
             readings=read_input(spark, base, "readings"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.jobs.runner import ADDITIVE, REPLAY_SAFE, ObservationJob, Stop
 from gaugeflow.jobs.store import METRICS_RUN, TableStore
-from gaugeflow.plans.inputs import feed
+from gaugeflow.plans.inputs import FEED_TABLES, feed, input_signature
 from gaugeflow.schemas import BAD_COLUMNS, GOOD_COLUMNS, METRICS_COLUMNS
 from gaugeflow.session import new_run_dir
 
@@ -26,6 +26,26 @@ def _job(spark: SparkSession, base: str, name: str, **kwargs) -> ObservationJob:
     return ObservationJob(spark, store, f.readings, f.load_runs, f.feed_pages, **kwargs)
 
 
+# Completed runs of this process, keyed by application, folder, what the run
+# covered and the identity of the input files; several questions read
+# different tables of one run.
+_COMPLETED: dict[tuple, ObservationJob] = {}
+
+
+def completed_run(spark: SparkSession, base: str, folds: bool) -> ObservationJob:
+    """A finished run of the job over ``base``: ingest only, or ingest and both folds.
+
+    A run is reused only while the input files are unchanged; it is recorded
+    after it completes, so a failed run is never reused.
+    """
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), folds, input_signature(spark, base, FEED_TABLES))
+    if key not in _COMPLETED:
+        job = _job(spark, base, "stages" if folds else "ingest")
+        job.run(additive=folds, replay_safe=folds)
+        _COMPLETED[key] = job
+    return _COMPLETED[key]
+
+
 def _metrics(job: ObservationJob, consumer: str) -> DataFrame:
     df = job.store.latest(consumer, METRICS_RUN)
     return (df if df is not None else job.spark.createDataFrame([], METRICS_RUN)).select(*METRICS_COLUMNS)
@@ -33,36 +53,27 @@ def _metrics(job: ObservationJob, consumer: str) -> DataFrame:
 
 def ingest_loads(spark: SparkSession, base: str) -> DataFrame:
     """Ingest every load in order and return the stored good table."""
-    job = _job(spark, base, "ingest")
-    job.run(additive=False, replay_safe=False)
-    return job.store.good().select(*GOOD_COLUMNS)
+    return completed_run(spark, base, folds=False).store.good().select(*GOOD_COLUMNS)
 
 
 def ingest_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Ingest every load in order and return the quarantine table."""
-    job = _job(spark, base, "ingest")
-    job.run(additive=False, replay_safe=False)
-    return job.store.bad().select(*BAD_COLUMNS)
+    return completed_run(spark, base, folds=False).store.bad().select(*BAD_COLUMNS)
 
 
 def incremental_missing_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Fold each load's new stored rows into running per-station counts."""
-    job = _job(spark, base, "additive")
-    job.run(additive=True, replay_safe=False)
-    return _metrics(job, ADDITIVE)
+    return _metrics(completed_run(spark, base, folds=True), ADDITIVE)
 
 
 def replay_safe_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Per-station metrics kept by replacing the partial counts of reloaded days."""
-    job = _job(spark, base, "replay-safe")
-    job.run(additive=False, replay_safe=True)
-    return _metrics(job, REPLAY_SAFE)
+    return _metrics(completed_run(spark, base, folds=True), REPLAY_SAFE)
 
 
 def run_stages(spark: SparkSession, base: str) -> DataFrame:
     """Run init, then ingest and both metric folds per load; one report row per load."""
-    job = _job(spark, base, "stages")
-    return job.run().select(*REPORT_COLUMNS)
+    return completed_run(spark, base, folds=True).reports().select(*REPORT_COLUMNS)
 
 
 class StopSchedule:
@@ -110,8 +121,7 @@ def sql_over_tables(spark: SparkSession, base: str) -> DataFrame:
 
     Returns, per view, its row count and the number of stations it mentions.
     """
-    job = _job(spark, base, "views")
-    job.run()
+    job = completed_run(spark, base, folds=True)
     job.store.register_views()
     return spark.sql(
         """
