@@ -18,11 +18,9 @@ There is one writer at a time. Every write is safe to repeat.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
 from gaugeflow.schemas import GOOD, METRICS, STATE, nullable_schema
-from pyspark.sql.types import DateType as _DateType
 
 BAD_STORED = nullable_schema(
     ("date", StringType()),
@@ -41,7 +39,7 @@ DAY_COUNTS = nullable_schema(
     ("missing", LongType()),
     ("updated_at_ms", LongType()),
     ("dataset", StringType()),
-    ("event_date", _DateType()),
+    ("event_date", DateType()),
 )
 
 # Metrics runs carry the load they cover: its stamp and id (for tied stamps).
@@ -180,11 +178,3 @@ class TableStore:
         for name, df in views.items():
             df.createOrReplaceTempView(prefix + name)
         return [prefix + n for n in views]
-
-
-def empty_metrics(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], METRICS_RUN)
-
-
-def lit_long(v: int | None) -> F.Column:
-    return F.lit(v).cast("long")

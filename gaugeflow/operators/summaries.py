@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.columns import MISSING_SENTINEL, percent
+from gaugeflow.functions.columns import MISSING_SENTINEL, guarded_percent, percent
 
 def _missing(sentinel: int) -> F.Column:
     return F.col("value") == F.lit(sentinel)
@@ -115,8 +115,6 @@ def attribute_flag_counts(stored: DataFrame) -> DataFrame:
 
 def station_metrics(rows: DataFrame, sentinel: int = MISSING_SENTINEL) -> DataFrame:
     """Per station: rows, missing rows and missing % (0.0 for no rows)."""
-    from gaugeflow.functions.columns import guarded_percent
-
     return (
         rows.groupBy("station")
         .agg(F.count("*").alias("total_observations"), F.count_if(_missing(sentinel)).alias("missing_observations"))

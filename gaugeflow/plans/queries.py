@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import approx, audits, backfill, checks, maintenance, models, series, state, summaries
+from gaugeflow.operators import feed as feed_ops
 from gaugeflow.operators.common import distinct_loads
 from gaugeflow.plans.inputs import SPAN_END, SPAN_START, feed, stored, table
 from gaugeflow.schemas import BAD_COLUMNS, GOOD_COLUMNS
+from gaugeflow.session import new_run_dir
 from gaugeflow.sources import pages
+from gaugeflow.streaming import jobs as streams
 
 READ_COLUMNS = ["load_id", "page_offset", "date", "datatype", "station", "attributes", "value"]
 
@@ -19,17 +24,12 @@ READ_COLUMNS = ["load_id", "page_offset", "date", "datatype", "station", "attrib
 
 def classify_rows(spark: SparkSession, base: str) -> DataFrame:
     """Every raw reading with the first validation rule it fails, or null."""
-    from gaugeflow.operators.feed import classify_rows as classify
-
-    return classify(table(spark, base, "readings").select(*READ_COLUMNS))
+    return feed_ops.classify_rows(table(spark, base, "readings").select(*READ_COLUMNS))
 
 
 def valid_rows(spark: SparkSession, base: str) -> DataFrame:
     """Every valid raw reading in normalised form, without day replacement."""
-    from gaugeflow.operators.feed import classify_rows as classify
-    from gaugeflow.operators.feed import valid_rows as valid
-
-    rows = valid(classify(table(spark, base, "readings")))
+    rows = feed_ops.valid_rows(feed_ops.classify_parsed(table(spark, base, "readings")))
     return rows.select(
         "load_id", "eventtime", "datatype", "station", "attributes_arr", "value", "date_epoch_ms", "event_date"
     )
@@ -37,9 +37,7 @@ def valid_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def station_missing_pct(spark: SparkSession, base: str) -> DataFrame:
     """Percentage of each station's valid readings that are missing, over all readings."""
-    from gaugeflow.operators.feed import classify_rows as classify
-
-    rows = classify(table(spark, base, "readings")).where(F.col("bad_reason").isNull())
+    rows = feed_ops.classify_rows(table(spark, base, "readings")).where(F.col("bad_reason").isNull())
     return summaries.station_metrics(rows)
 
 
@@ -202,8 +200,6 @@ DEFAULT_CONSUMERS = ("missing_metrics", "daily_audit_00", "backfill")
 
 
 def insert_if_absent(spark: SparkSession, base: str, names=DEFAULT_CONSUMERS, now_ms: int | None = None) -> DataFrame:
-    import time
-
     now = int(time.time() * 1000) if now_ms is None else now_ms
     return state.insert_if_absent(upsert_state(spark, base), state.seed_rows(spark, names, now))
 
@@ -313,15 +309,9 @@ def maintain_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def streaming_reject_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rejected readings per reason, counted by a streaming job over the readings table."""
-    from gaugeflow.session import new_run_dir
-    from gaugeflow.streaming import jobs as streams
-
     return streams.reject_counts(spark, f"{base.rstrip('/')}/readings.parque[t]", new_run_dir(spark, "reject-counts"))
 
 
 def streaming_station_last_seen(spark: SparkSession, base: str) -> DataFrame:
     """Latest valid reading per station, kept by a stateful streaming job."""
-    from gaugeflow.session import new_run_dir
-    from gaugeflow.streaming import jobs as streams
-
     return streams.station_last_seen(spark, f"{base.rstrip('/')}/readings.parque[t]", new_run_dir(spark, "last-seen"))
