@@ -67,25 +67,26 @@ def state_anomalies(updates: DataFrame) -> DataFrame:
     copy of an identical row, 'null' for a null watermark, 'regression' when
     the watermark is below the largest earlier watermark of the same name
     (earlier meaning a strictly smaller ``updated_at_ms``).
+
+    Copies are counted with a map-side combined aggregate first, so a row
+    written many times is one row from then on; the running maximum per name
+    runs over distinct writes, and the extra copies come back as 'repeat' rows.
     """
-    copy_no = F.row_number().over(
-        Window.partitionBy(*STATE_COLUMNS).orderBy(F.lit(1))
-    )
+    writes = updates.groupBy(*STATE_COLUMNS).agg(F.count("*").alias("copies"))
     earlier = (
         Window.partitionBy("pipeline_name")
         .orderBy("updated_at_ms")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    flagged = updates.select(
-        *STATE_COLUMNS,
-        copy_no.alias("_copy"),
-        F.max("last_ingestion_ts_ms").over(earlier).alias("_prev_max"),
+    judged = writes.withColumn("_prev_max", F.max("last_ingestion_ts_ms").over(earlier)).withColumn(
+        "_first",
+        F.when(F.col("last_ingestion_ts_ms").isNull(), F.lit("null")).when(
+            F.col("last_ingestion_ts_ms") < F.col("_prev_max"), F.lit("regression")
+        ),
     )
-    issue = (
-        F.when(F.col("_copy") > 1, F.lit("repeat"))
-        .when(F.col("last_ingestion_ts_ms").isNull(), F.lit("null"))
-        .when(F.col("last_ingestion_ts_ms") < F.col("_prev_max"), F.lit("regression"))
-    )
-    return flagged.withColumn("issue", issue).where(F.col("issue").isNotNull()).select(
-        "pipeline_name", "updated_at_ms", "last_ingestion_ts_ms", "issue"
+    firsts = judged.where(F.col("_first").isNotNull()).select(*STATE_COLUMNS, F.col("_first").alias("issue"))
+    repeats = judged.where(F.col("copies") > 1).select(
+        *STATE_COLUMNS,
+        F.explode(F.array_repeat(F.lit("repeat"), (F.col("copies") - 1).cast("int"))).alias("issue"),
     )
+    return firsts.unionByName(repeats).select("pipeline_name", "updated_at_ms", "last_ingestion_ts_ms", "issue")
