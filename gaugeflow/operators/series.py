@@ -105,3 +105,41 @@ def latest_reading_per_key(valid: DataFrame) -> DataFrame:
         F.col("last.k.load_id").alias("load_id"),
         "loads",
     )
+
+
+def station_reporting_gaps(stored: DataFrame) -> DataFrame:
+    """Per station, the longest interval between consecutive distinct reading times.
+
+    Copies are collapsed first. Gaps inside a day come from a window over
+    (station, day); gaps across days from each day's first and last time, with
+    a window over days. No task holds more than one station-day of times.
+    Ties go to the earliest gap. Stations with a single distinct time are absent.
+    """
+    times = stored.select("station", "eventtime").distinct().withColumn("day", F.to_date("eventtime"))
+    in_day = times.select(
+        "station",
+        F.lag("eventtime").over(Window.partitionBy("station", "day").orderBy("eventtime")).alias("gap_start"),
+        F.col("eventtime").alias("gap_end"),
+    ).where(F.col("gap_start").isNotNull())
+    days = times.groupBy("station", "day").agg(
+        F.min("eventtime").alias("first"), F.max("eventtime").alias("last"), F.count("*").alias("n")
+    )
+    across = days.select(
+        "station",
+        F.lag("last").over(Window.partitionBy("station").orderBy("day")).alias("gap_start"),
+        F.col("first").alias("gap_end"),
+    ).where(F.col("gap_start").isNotNull())
+    gaps = in_day.unionByName(across).withColumn(
+        "gap_seconds", F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
+    )
+    longest = gaps.groupBy("station").agg(
+        F.min(F.struct((-F.col("gap_seconds")).alias("neg"), "gap_start", "gap_end")).alias("g")
+    )
+    counts = days.groupBy("station").agg(F.sum("n").alias("distinct_times"))
+    return longest.join(counts, "station").select(
+        "station",
+        F.col("g.gap_start").alias("gap_start"),
+        F.col("g.gap_end").alias("gap_end"),
+        (-F.col("g.neg")).alias("gap_seconds"),
+        "distinct_times",
+    )

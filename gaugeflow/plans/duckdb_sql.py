@@ -611,3 +611,13 @@ LEFT JOIN (SELECT table_name, sum(live_files)::BIGINT AS live_files_before,
                   CASE WHEN count(*) FILTER (WHERE live_records IS NULL) = 0 THEN sum(live_records) END::BIGINT AS live_records
            FROM plan GROUP BY table_name) p USING (table_name)"""
 )
+
+STATION_REPORTING_GAPS_SQL = with_stored(
+    """, t AS (SELECT DISTINCT station, eventtime FROM stored),
+g AS (SELECT station, lag(eventtime) OVER (PARTITION BY station ORDER BY eventtime) AS gap_start, eventtime AS gap_end FROM t),
+r AS (SELECT station, gap_start, gap_end, CAST(epoch(gap_end) - epoch(gap_start) AS BIGINT) AS gap_seconds,
+             row_number() OVER (PARTITION BY station ORDER BY epoch(gap_end) - epoch(gap_start) DESC, gap_start ASC) AS rn
+      FROM g WHERE gap_start IS NOT NULL),
+c AS (SELECT station, count(*)::BIGINT AS distinct_times FROM t GROUP BY station)
+SELECT r.station, gap_start, gap_end, gap_seconds, distinct_times FROM r JOIN c USING (station) WHERE rn = 1"""
+)

@@ -114,6 +114,11 @@ def conflicting_readings(spark: SparkSession, base: str) -> DataFrame:
     return series.conflicting_readings(stored(spark, base))
 
 
+def station_reporting_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Each station's longest silence between consecutive stored readings."""
+    return series.station_reporting_gaps(stored(spark, base))
+
+
 def latest_reading_per_key(spark: SparkSession, base: str) -> DataFrame:
     return series.latest_reading_per_key(feed(spark, base).valid())
 

@@ -17,6 +17,7 @@ BATCH_CASES = {
     "outage_runs": (queries.outage_runs, sql.OUTAGE_RUNS_SQL),
     "conflicting_readings": (queries.conflicting_readings, sql.CONFLICTING_READINGS_SQL),
     "latest_reading_per_key": (queries.latest_reading_per_key, sql.LATEST_READING_PER_KEY_SQL),
+    "station_reporting_gaps": (queries.station_reporting_gaps, sql.STATION_REPORTING_GAPS_SQL),
     "missing_pct_by_day": (queries.missing_pct_by_day, sql.MISSING_PCT_BY_DAY_SQL),
     "rolling_missing_pct": (queries.rolling_missing_pct, sql.ROLLING_MISSING_PCT_SQL),
     "top_missing_stations": (queries.top_missing_stations, sql.TOP_MISSING_STATIONS_SQL),
