@@ -33,3 +33,12 @@ def test_stored_table_plans_run_no_python(spark, data_dir):
 def test_readings_scan_prunes_columns(spark, data_dir):
     plan = plan_of(queries.station_id_variants(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<station:string>" in plan
+
+
+def test_owned_rows_are_kept_without_shuffling_the_rows(spark, data_dir):
+    from gaugeflow.plans.inputs import feed
+
+    df = feed(spark, f"{data_dir}/sf0.001").stored()
+    df.write.format("noop").mode("overwrite").save()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in final and "LeftSemi" in final
