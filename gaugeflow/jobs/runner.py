@@ -184,8 +184,8 @@ class ObservationJob:
                 self.store.overwrite_partitions(valid.select(*GOOD.fieldNames()), "good", "dataset", "event_date")
             if result.bad_rows:
                 self.stop("bad")
-                bad = classified.where(F.col("bad_reason").isNotNull()).select(*BAD_COLUMNS, "load_id")
-                self.store.overwrite_partitions(bad, "bad", "load_id")
+                bad = classified.where(F.col("bad_reason").isNotNull()).select(*BAD_COLUMNS)
+                self.store.overwrite_partition(bad, "bad", "load_id", lid)
         finally:
             classified.unpersist()
         return result
@@ -378,7 +378,8 @@ class ObservationJob:
             r.pages_fetched,
         )
         self.stop("report")
-        self.store.overwrite_partitions(self.spark.createDataFrame([row], LOAD_REPORT), "load_reports", "load_id")
+        report = self.spark.createDataFrame([row], LOAD_REPORT).drop("load_id")
+        self.store.overwrite_partition(report, "load_reports", "load_id", r.load_id)
 
     # Whole job ------------------------------------------------------------------------
 

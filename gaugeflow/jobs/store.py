@@ -123,6 +123,15 @@ class TableStore:
             .parquet(self.path(name))
         )
 
+    def overwrite_partition(self, df: DataFrame, name: str, column: str, value) -> None:
+        """Replace the single partition ``column=value`` with ``df`` (which lacks that column).
+
+        Used for partitions owned by one writer, such as a load's quarantine rows:
+        the folder is rewritten whole, and a stop half way only means the owner
+        writes it again.
+        """
+        df.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+
     # Keyed tables written as runs ----------------------------------------------
 
     def runs(self, name: str) -> list[int]:
