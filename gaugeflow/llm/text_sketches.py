@@ -23,14 +23,13 @@ from gaugeflow.session import materialize
 
 # Paragraphs are lines; longer lines are cut after so many characters.
 PARAGRAPH = r"[^\n]{1,200}"
-# Three tables of so many cells each; a power of two.
-ROW_CELLS = 8
-CELLS = 3 * ROW_CELLS
+# A sketch has three rows of eight cells. A digest is in one cell of each row.
+ROWS, ROW_CELLS = 3, 8
 # Digests that one small sketch is meant for, and the most it is searched for.
 LOAD = 6
 MOST_FOUND = 16
-# How often a sketch four times as large is tried.
-RETRIES = 3
+# How often a sketch that fails is replaced by four, each for a part of its digests.
+RETRIES = 4
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -43,81 +42,91 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
 
 
-def cell_of(digest: Column, row: int) -> Column:
-    return F.shiftrightunsigned(digest, 8 * row).bitwiseAND(F.lit(ROW_CELLS - 1)).cast("int") + row * ROW_CELLS
+def cells_of(digest: Column) -> Column:
+    """The cells of a digest, as bits."""
+    at = [F.shiftrightunsigned(digest, 8 * row).bitwiseAND(F.lit(ROW_CELLS - 1)) for row in range(ROWS)]
+    bits = [F.get(F.array(*[F.lit(1 << (row * ROW_CELLS + i)) for i in range(ROW_CELLS)]), place.cast("int")) for row, place in enumerate(at)]
+    return bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
 
 
-def in_cell(digest: Column, cell: Column) -> Column:
-    return (cell_of(digest, 0) == cell) | (cell_of(digest, 1) == cell) | (cell_of(digest, 2) == cell)
-
-
-def xor_all(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+def xor_all(values: Column, of: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(of(b)))
 
 
 def small_sketch(digests: Column) -> Column:
-    """The cells (n, digest, check) that a few digests fill."""
+    """The cells (bit, n, digest, check) that a few digests fill."""
+    marked = F.transform(digests, lambda d: F.struct(d.alias("digest"), cells_of(d).alias("cells")))
 
-    def cell(held: Column) -> Column:
-        checks = F.transform(held, lambda d: F.xxhash64(d))
-        return F.struct(F.size(held).alias("n"), xor_all(held).alias("digest"), xor_all(checks).alias("check"))
+    def cell(bit: Column, held: Column) -> Column:
+        digest, check = xor_all(held, lambda m: m["digest"]), xor_all(held, lambda m: F.xxhash64(m["digest"]))
+        return F.struct(bit.alias("bit"), F.size(held).alias("n"), digest.alias("digest"), check.alias("check"))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda i: bound(F.filter(digests, lambda d: in_cell(d, i)), cell))
+    bits = F.array(*[F.lit(1 << i) for i in range(ROWS * ROW_CELLS)])
+    fill = lambda all_marked: F.transform(
+        bits, lambda bit: bound(F.filter(all_marked, lambda m: m["cells"].bitwiseAND(bit) != 0), lambda held: cell(bit, held))
+    )
+    return bound(marked, fill)
 
 
-def subtracted(left: Column, right: Column) -> Column:
-    return F.zip_with(
-        left, right,
-        lambda a, b: F.struct((a["n"] - b["n"]).alias("n"), a["digest"].bitwiseXOR(b["digest"]).alias("digest"), a["check"].bitwiseXOR(b["check"]).alias("check")),
-    )
+def less(a: Column, b: Column) -> Column:
+    """Cell ``a`` without what ``b`` holds."""
+    digest, check = a["digest"].bitwiseXOR(b["digest"]), a["check"].bitwiseXOR(b["check"])
+    return F.struct(a["bit"].alias("bit"), (a["n"] - b["n"]).alias("n"), digest.alias("digest"), check.alias("check"))
 
 
 def peeled(cells: Column) -> Column:
     """How many digests a subtracted sketch holds, or null if some can't be recovered."""
 
     def take_out(state: Column, single: Column) -> Column:
-        rest = F.transform(
-            state["cells"],
-            lambda c, i: F.when(
-                in_cell(single["digest"], i),
-                F.struct(
-                    (c["n"] - single["n"]).alias("n"), c["digest"].bitwiseXOR(single["digest"]).alias("digest"),
-                    c["check"].bitwiseXOR(single["check"]).alias("check"),
-                ),
-            ).otherwise(c),
-        )
+        rest = bound(cells_of(single["digest"]), lambda own: F.transform(
+            state["cells"], lambda c: F.when(c["bit"].bitwiseAND(own) != 0, less(c, single)).otherwise(c)
+        ))
         return F.struct(rest.alias("cells"), (state["found"] + 1).alias("found"))
 
     def step(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["digest"])))
         return bound(single, lambda s: F.when(F.size(s) > 0, take_out(state, F.get(s, F.lit(0)))).otherwise(state))
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
-    empty = lambda s: F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["digest"] == 0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_FOUND)), start, step, lambda s: F.when(empty(s), s["found"]))
+    def search(subtracted: Column) -> Column:
+        # Every digest taken out empties a cell, so there are no more steps than full cells.
+        full = F.size(F.filter(subtracted, lambda c: c["digest"] != 0))
+        steps = F.slice(F.array(*[F.lit(i) for i in range(MOST_FOUND)]), F.lit(1), full)
+        start = F.struct(subtracted.alias("cells"), F.lit(0).alias("found"))
+        empty = lambda s: F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["digest"] == 0))
+        return F.aggregate(steps, start, step, lambda s: F.when(empty(s), s["found"]))
 
+    return bound(cells, search)
 
-def differing(left: Column, right: Column, parts: Column) -> Column:
-    """How many digests are in one set only, by sketches of ``parts`` (a power of two) small ones; null on failure."""
+
+def in_parts(sets: Column, parts: Column, shift: int, count: Callable[[Column], Column]) -> Column:
+    """The sum of ``count`` over ``parts`` parts (a power of two) of the digests in ``sets`` (left, right)."""
 
     def part(i: Column) -> Column:
-        own = lambda digests: F.filter(digests, lambda d: F.shiftrightunsigned(d, 32).bitwiseAND(parts - 1) == i)
-        return peeled(subtracted(small_sketch(own(left)), small_sketch(own(right))))
+        own = lambda digests: F.filter(digests, lambda d: F.shiftrightunsigned(d, shift).bitwiseAND(parts - 1) == i)
+        return bound(F.struct(own(sets["left"]).alias("left"), own(sets["right"]).alias("right")), count)
+
+    return F.aggregate(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), part), F.lit(0), lambda a, b: a + b)
+
 
-    counts = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), part)
-    return F.aggregate(counts, F.lit(0), lambda a, b: a + b)
+def differing(sets: Column, retries: int = RETRIES) -> Column:
+    """How many digests are in one of two sets only, by subtracting their sketches; null on failure."""
+    found = peeled(F.zip_with(small_sketch(sets["left"]), small_sketch(sets["right"]), less))
+    if not retries:
+        return found
+    finer = in_parts(sets, F.lit(4).cast("long"), 24 + 2 * retries, lambda part: differing(part, retries - 1))
+    return F.coalesce(found, finer)
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Shared paragraphs over all paragraphs of two digest sets, from 0 to 1; two empty texts are alike.
 
-    The first sketch suits sets without overlap. In the rare case that all
-    larger ones fail too, the sets themselves are compared.
+    In the rare case that all finer sketches fail too, the sets are compared.
     """
     both = F.size(left) + F.size(right)
-    parts = F.pow(F.lit(2), F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(both, F.lit(1)) / LOAD)))).cast("long")
-    exact = both - 2 * F.size(F.array_intersect(left, right))
-    apart = bound(parts, lambda p: F.coalesce(*[bound(p * 4**i, lambda q: differing(left, right, q)) for i in range(RETRIES + 1)], exact))
+    parts = F.pow(F.lit(2), F.greatest(F.lit(0), F.round(F.log2(F.greatest(both, F.lit(1)) / LOAD)))).cast("long")
+    sets = F.struct(left.alias("left"), right.alias("right"))
+    found = bound(parts, lambda n: in_parts(sets, n, 34, lambda part: differing(part)))
+    apart = F.coalesce(found, both - 2 * F.size(F.array_intersect(left, right)))
     return F.when(both == 0, 1.0).otherwise(bound(apart, lambda d: (both - d) / (both + d)))
 
 
