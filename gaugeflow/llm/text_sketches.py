@@ -160,14 +160,17 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     Rows without a doc_id are left as they are, and compared with an empty text.
     """
     texts = docs.select(docs["doc_id"], F.coalesce(docs["text"], F.lit("")).alias("text"))
-    lengths = texts.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.length("text")).alias("longest"))
+    known = texts.where("doc_id is not null")
+    lengths = known.groupBy("doc_id").agg(F.max(F.length("text")).alias("longest"))
     order = materialize(following_ids(lengths), "next-ids")
     wanted = order.select(F.col("doc_id").alias("reader"), F.col("next_id").alias("doc_id"), F.floor(F.col("longest") / 4).cast("int").alias("n"))
-    starts = texts.join(wanted, "doc_id").select(
+    starts = known.join(wanted, "doc_id").select(
         "reader", F.struct(F.substr("text", F.lit(1), F.col("n")).alias("start"), paragraph_digests(F.col("text")).alias("digests")).alias("next")
     )
     starts = starts.groupBy("reader").agg(F.min("next").alias("next"))
-    pairs = texts.join(starts, texts["doc_id"] == starts["reader"], "left")
+    # Both joins deal the texts out by doc_id alike, so Spark shuffles them once.
+    pairs = known.join(starts.withColumnRenamed("reader", "doc_id"), "doc_id")
+    pairs = pairs.unionByName(texts.where("doc_id is null"), allowMissingColumns=True)
     n = F.length("text")
     replaced = F.floor(n / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), n - replaced), F.substr("next.start", F.lit(1), replaced))
