@@ -156,8 +156,18 @@ class ObservationJob:
             self._paged = {r["load_id"] for r in self.feed_pages.select("load_id").distinct().collect()}
         return self._paged
 
-    def ingest(self, load: Row) -> LoadResult:
-        """Validate one load and write its valid and rejected rows."""
+    def _days_of_later_loads(self, load: Row, days: Sequence) -> set:
+        """Which of a load's days hold the rows of a load that comes after it."""
+        stored = self.store.good().where((F.col("dataset") == load["dataset"]) & F.col("event_date").isin(list(days)))
+        later = stored.where(_key_above(load["ingestion_ts"], load["load_id"]))
+        return {r["event_date"] for r in later.select("event_date").distinct().collect()}
+
+    def ingest(self, load: Row, newest: tuple[int, int] = (0, 0)) -> LoadResult:
+        """Validate one load and write its valid and rejected rows.
+
+        ``newest`` is the last load, in load order, that was ingested so far.
+        An older load leaves the days alone that later loads have replaced.
+        """
         lid, ts = load["load_id"], load["ingestion_ts"]
         raw, expected, fetched = self.raw_rows(load)
         result = LoadResult(lid, ts, "failed", pages_expected=expected, pages_fetched=fetched)
@@ -178,6 +188,10 @@ class ObservationJob:
         result.status = "ok" if stats["raw"] else "empty"
         result.good_rows, result.bad_rows = stats["raw"] - stats["bad"], stats["bad"]
         result.days = sorted(stats["days"])
+        if (ts, lid) < newest:
+            kept = self._days_of_later_loads(load, result.days)
+            result.days = [day for day in result.days if day not in kept]
+            valid = valid.where(F.col("event_date").isin(result.days)) if result.days else valid.limit(0)
         try:
             if result.good_rows:
                 self.stop("good")
@@ -411,9 +425,10 @@ class ObservationJob:
             "table_name string, files_before long, files_after long, runs_before long, runs_kept long",
         )
 
-    def run(self, additive: bool = True, replay_safe: bool = True, maintain: bool = False) -> DataFrame:
+    def run(self, additive: bool = True, replay_safe: bool = True, maintain: bool = False, again: bool = False) -> DataFrame:
         """Init, then ingest and fold every unfinished load in order; returns the reports.
 
+        ``again`` also ingests finished loads, as when more of their rows have arrived.
         Maintenance (compaction and run expiry) runs at the end only when asked.
         """
         self.init()
@@ -426,11 +441,14 @@ class ObservationJob:
                 self.repair_partials()
         done = self.reports().agg(F.max("watermark_after").alias("m")).first()["m"]
         watermark_after = done or 0
+        last = self.reports().agg(F.max(F.struct("ingestion_ts", "load_id")).alias("m")).first()["m"]
+        newest = tuple(last) if last else (0, 0)
         for load in loads:
             key = (load["ingestion_ts"], load["load_id"])
-            if load["load_id"] in finished:
+            if load["load_id"] in finished and not again:
                 continue
-            result = self.ingest(load)
+            result = self.ingest(load, newest)
+            newest = max(newest, key)
             if result.good_rows:
                 if additive and self.watermark(ADDITIVE) < key:
                     self.fold_additive(days=result.days)

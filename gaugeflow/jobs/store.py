@@ -130,7 +130,7 @@ class TableStore:
         the folder is rewritten whole, and a stop half way only means the owner
         writes it again.
         """
-        df.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+        df.hint("rebalance").write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
 
     # Keyed tables written as runs ----------------------------------------------
 
@@ -158,7 +158,7 @@ class TableStore:
     def write_run(self, df: DataFrame, name: str, run: int) -> None:
         """Write a whole keyed table as run ``run``; repeating a run rewrites it."""
         path = f"{self.path(name)}/run={run}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        df.hint("rebalance").write.mode("overwrite").parquet(path)
         self.written.add(path)
 
     def next_run(self, name: str) -> int:

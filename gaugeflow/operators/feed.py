@@ -38,7 +38,7 @@ RAW_COLUMNS = [f.name for f in RAW.fields]
 def conform_raw(df: DataFrame) -> DataFrame:
     """Impose the raw schema on the five reading columns, keeping any others."""
     extra = [c for c in df.columns if c not in RAW_COLUMNS]
-    return df.select(*extra, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW.fields])
+    return df.select(*extra, *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW.fields])
 
 
 def classify_rows(raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:

@@ -34,13 +34,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it. Only when the
-    session names none (a local run or a test) does it create a private folder
-    and register it as the checkpoint directory.
+    Uses ``spark.checkpoint.dir`` as the cluster names it, or else the directory
+    set with ``setCheckpointDir``. Only a session on the local machine may name
+    neither; it gets a private folder.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_DIRS.get(sc.applicationId)
+    path = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_DIRS.get(sc.applicationId) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="gaugeflow-")
         _LOCAL_DIRS[sc.applicationId] = path
     if not sc.getCheckpointDir():

@@ -51,9 +51,14 @@ PAGE_SCHEMA = StructType(
                 )
             ),
         ),
-        StructField("_corrupt_record", StringType()),
     ]
 )
+WRAPPED_PAGE = StructType([StructField("page", PAGE_SCHEMA), StructField("_corrupt_record", StringType())])
+STRICT_JSON = {
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -77,22 +82,24 @@ def page_responses(feed_pages: DataFrame) -> DataFrame:
     is checked again with a strict JSON parser, so a page whose values merely
     have an unexpected type is not mistaken for a broken one.
     """
+    # As the only member of an object, a body can't be followed by other text.
+    whole = F.concat(F.lit('{"page":'), F.col("body"), F.lit("}"))
     parsed = latest_attempts(feed_pages).select(
         "load_id",
         "page_offset",
         "http_status",
-        "body",
-        F.from_json("body", PAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("p"),
+        whole.alias("whole"),
+        F.from_json(whole, WRAPPED_PAGE, STRICT_JSON).alias("p"),
     )
-    broken = F.col("p").isNull() | (
-        F.col("p._corrupt_record").isNotNull() & F.try_parse_json(F.col("body")).isNull()
+    broken = F.col("p.page").isNull() | (
+        F.col("p._corrupt_record").isNotNull() & F.try_parse_json(F.col("whole")).isNull()
     )
     return parsed.select(
         "load_id",
         "page_offset",
         "http_status",
         ((F.col("http_status") == 200) & ~broken).alias("ok"),
-        F.when(~broken, F.col("p.results")).alias("records"),
+        F.when(~broken, F.col("p.page.results")).alias("records"),
     )
 
 

@@ -111,3 +111,11 @@ def test_maintenance_compacts_without_changing_rows(spark):
     assert metrics(store, REPLAY_SAFE) == metrics_before
     assert report["good"]["files_after"] <= report["good"]["files_before"]
     assert report[REPLAY_SAFE]["runs_kept"] == 2 and len(store.runs(REPLAY_SAFE)) == 2
+
+
+def test_an_older_load_logged_late_leaves_newer_days_alone(spark):
+    late = TableStore(spark, scratch())
+    raw = readings(spark, ROWS)
+    ObservationJob(spark, late, raw, load_runs(spark, [LOADS[2]])).run()
+    ObservationJob(spark, late, raw, load_runs(spark, LOADS[:3])).run()
+    assert {(r["event_date"].isoformat(), r["load_id"]) for r in late.good().collect()} == {("2010-05-01", 1), ("2010-05-02", 3)}

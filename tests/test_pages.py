@@ -69,3 +69,12 @@ def test_fetch_report_counts_pages_attempts_and_failures(spark):
     assert report[3]["failed"] is True and report[3]["pages_expected"] is None
     for r in report.values():
         assert r["pages_seen"] + r["retries"] == r["attempts"]
+
+
+def test_bodies_that_are_not_complete_json_fail_their_load(spark):
+    # Invented bodies: four broken in different ways, then two that are whole.
+    good = '{"results":[{"date":"2010-05-01T00:15:00","station":"S1","value":1}]}'
+    bodies = [good + " trailing", good.replace('"', "'"), good.replace("1}", "NaN}"), good[:-2],
+              good.replace("1}", '"text"}'), good.replace("1}", "true}")]
+    pages = feed_pages(spark, [(i, 1, 1, 200, b) for i, b in enumerate(bodies)])
+    assert {(r["load_id"], r["value"]) for r in decode_pages(pages).collect()} == {(4, None), (5, None)}

@@ -71,3 +71,18 @@ def test_streaming_ingest_matches_batch_ingest(spark):
     got = jobs.ingest_stream(spark, src, loads, out, files_per_batch=2)
     expected = Feed(readings(spark, ROWS), loads).stored_good()
     assert bag(got.select(*expected.columns)) == bag(expected)
+
+
+def test_a_load_split_over_files_is_stored_whole_at_any_trigger_size(spark):
+    from gaugeflow.operators.feed import Feed
+
+    loads = load_runs(spark, [(1, "A", "", "", 10), (2, "A", "", "", 20), (3, "A", "", "", 30)])
+    expected = Feed(readings(spark, ROWS), loads).stored_good()
+    src, out = scratch() + "/in", scratch()
+    parts = [ROWS[0:1] + ROWS[2:4], ROWS[1:2] + ROWS[4:8], ROWS[8:]]
+    for part in parts[:2]:
+        readings(spark, part).coalesce(1).write.mode("append").parquet(src)
+    jobs.ingest_stream(spark, src, loads, out, files_per_batch=1)
+    readings(spark, parts[2]).coalesce(1).write.mode("append").parquet(src)
+    got = jobs.ingest_stream(spark, src, loads, out, files_per_batch=1)
+    assert bag(got.select(*expected.columns)) == bag(expected)
