@@ -32,7 +32,7 @@ CATEGORIES = {
     "toxic": (),
 }
 # At most so many labelled documents are fitted on, with so many words each as features.
-LABELLED_ROWS = 8_000
+LABELLED_ROWS = 5_000
 TERMS = 300
 STEM_BYTES = (6, 7)
 FOLDS = 3
