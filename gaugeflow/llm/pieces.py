@@ -31,7 +31,7 @@ from gaugeflow.llm.tables import packed, read_corpus
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Words and pairs of pieces remembered per Python worker; beyond it, they are forgotten and found anew.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 
 class PieceTransducer:
@@ -57,7 +57,7 @@ class PieceTransducer:
             self.spans[piece[:2]] = max(len(piece), self.spans.get(piece[:2], 1))
         written = lambda i: bytes([i - self.bytes_from]) if loaded.is_byte(i) else self.texts[i].replace(BLANK, " ").encode()
         self.written = [b"" if loaded.is_control(i) else written(i) for i in range(size)]
-        self.words: dict[str, array] = {}
+        self.words: dict[str, bytes] = {}  # ids as bytes, which take the least memory
         self.fits: dict[tuple[int, int], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -130,10 +130,10 @@ class PieceTransducer:
             if known is None:
                 if len(words) >= REMEMBERED:
                     words.clear()
-                known = self.shortest_path(blanks + BLANK + word)
+                known = self.shortest_path(blanks + BLANK + word).tobytes()
                 if len(word) < 64:
                     words[blanks + word] = known
-            into.extend(known)
+            into.frombytes(known)
             blanks = ""
         if blanks:
             into.extend(self.shortest_path(blanks))
