@@ -7,15 +7,15 @@ For each load in load order the job
    result once in the checkpoint folder;
 2. writes the valid rows over exactly the (dataset, event day) partitions
    they cover, and the rejected rows into the load's own quarantine partition;
-3. folds the stored rows above each consumer's watermark into that consumer's
-   metrics: additively (every load counted once, replays counted again), and
-   replay-safe (per-day partial counts, a reloaded day replaces its partials);
+3. folds the load into each consumer's metrics: additively (every load counted
+   once, replays counted again), and replay-safe (per-day partial counts, a
+   reloaded day replaces its partials);
 4. records a report row for the load. The report is written last, so it marks
    the load as finished.
 
-Recovery. A metrics run stores the watermark it covers in the same write, and
-that watermark is the authority on restart; the state table is updated after
-it for reporting. Day overwrites, quarantine partitions and run folders are all
+Recovery. A metrics run stores the load it folded last in the same write. A load
+without a report is folded unless the newest run names it, so loads may also be
+logged late. The state table is updated afterwards for reporting. Day overwrites, quarantine partitions and run folders are all
 safe to repeat, so a stopped job restarts at the first load without a report.
 A replay-safe fold writes its metrics before its day partials, and a restart
 rewrites the partials of the load its metrics already cover.
@@ -62,6 +62,8 @@ class LoadResult:
     days: list = field(default_factory=list)
     pages_expected: int | None = None
     pages_fetched: int | None = None
+    # Per-station counts of a late load's valid rows, some of which are not stored.
+    counts: DataFrame | None = None
 
 
 def _key_above(wm_ts: int, wm_load: int) -> F.Column:
@@ -103,6 +105,7 @@ class ObservationJob:
         self._parsed: DataFrame | None = None
         self._paged: set[int] | None = None
         self._pending_state: dict[str, int] = {}
+        self._newest_folded: dict[str, int] = {}
 
     # Stages ------------------------------------------------------------------
 
@@ -189,6 +192,7 @@ class ObservationJob:
         result.good_rows, result.bad_rows = stats["raw"] - stats["bad"], stats["bad"]
         result.days = sorted(stats["days"])
         if (ts, lid) < newest:
+            result.counts = self._station_counts(valid).checkpoint(eager=True)
             kept = self._days_of_later_loads(load, result.days)
             result.days = [day for day in result.days if day not in kept]
             valid = valid.where(F.col("event_date").isin(result.days)) if result.days else valid.limit(0)
@@ -207,7 +211,7 @@ class ObservationJob:
     # Metric folds ---------------------------------------------------------------
 
     def watermark(self, consumer: str) -> tuple[int, int]:
-        """(stamp, load id) covered by the consumer's newest metrics run; (0, 0) if none."""
+        """(stamp, load id) of the load that the consumer folded last; (0, 0) if none."""
         if consumer not in self._watermarks:
             self._watermarks[consumer] = self._read_watermark(consumer)
         return self._watermarks[consumer]
@@ -226,24 +230,28 @@ class ObservationJob:
             return 0, 0
         return row["covered_ingestion_ts"], row["covered_load_id"]
 
-    def _rows_above(self, wm: tuple[int, int], days: Sequence | None) -> DataFrame:
-        good = self.store.good()
-        if days is not None:
-            good = good.where(F.col("event_date").isin(list(days)))
-        return good.where(_key_above(*wm)).select("dataset", "event_date", "station", "value", "ingestion_ts", "load_id")
+    def _stored_rows(self, result: LoadResult) -> DataFrame:
+        """The rows of a load on the days that it holds."""
+        good = self.store.good().where(F.col("event_date").isin(list(result.days)))
+        return good.where(F.col("load_id") == F.lit(result.load_id))
+
+    def _station_counts(self, rows: DataFrame) -> DataFrame:
+        missing = F.count_if(F.col("value") == F.lit(self.sentinel))
+        return rows.groupBy("station").agg(F.count("*").alias("batch_total"), missing.alias("batch_missing"))
 
     def _metrics(self, consumer: str) -> DataFrame:
         prev = self.store.latest(consumer, METRICS_RUN)
         return prev if prev is not None else self.spark.createDataFrame([], METRICS_RUN)
 
-    def _commit(self, consumer: str, merged: DataFrame, covered: Row) -> None:
-        run = merged.withColumn("covered_ingestion_ts", F.lit(covered["ingestion_ts"]).cast("long")).withColumn(
-            "covered_load_id", F.lit(covered["load_id"]).cast("long")
+    def _commit(self, consumer: str, merged: DataFrame, load: LoadResult) -> None:
+        run = merged.withColumn("covered_ingestion_ts", F.lit(load.ingestion_ts).cast("long")).withColumn(
+            "covered_load_id", F.lit(load.load_id).cast("long")
         )
         self.stop(f"{consumer}:metrics")
         self.store.write_run(run.select(*METRICS_RUN.fieldNames()), consumer, self.store.next_run(consumer))
-        self._watermarks[consumer] = (covered["ingestion_ts"], covered["load_id"])
-        self._pending_state[consumer] = covered["ingestion_ts"]
+        self._watermarks[consumer] = (load.ingestion_ts, load.load_id)
+        self._newest_folded[consumer] = max(load.ingestion_ts, self._newest_folded.get(consumer, 0))
+        self._pending_state[consumer] = self._newest_folded[consumer]
 
     def save_state(self) -> None:
         """Upsert the watermarks committed since the last save into the state table.
@@ -259,25 +267,16 @@ class ObservationJob:
         self.store.write_run(upsert(self.store.state(), rows), "pipeline_state", self.store.next_run("pipeline_state"))
         self._pending_state.clear()
 
-    def fold_additive(self, consumer: str = ADDITIVE, days: Sequence | None = None) -> bool:
-        """Add the stored rows above the watermark to the running counts.
+    def fold_additive(self, load: LoadResult, consumer: str = ADDITIVE) -> bool:
+        """Add a load's valid rows to the running counts.
 
-        Returns False, writing nothing, when there are no new rows.
+        Returns False, writing nothing, when it has none.
         """
-        wm = self.watermark(consumer)
-        new = self._rows_above(wm, days)
         now = self.clock()
-        batch = (
-            new.groupBy("station")
-            .agg(
-                F.count("*").alias("batch_total"),
-                F.count_if(F.col("value") == F.lit(self.sentinel)).alias("batch_missing"),
-                F.max(F.struct("ingestion_ts", "load_id")).alias("covered"),
-            )
-            .checkpoint(eager=True)
-        )
-        covered = batch.agg(F.max("covered").alias("c")).first()["c"]
-        if covered is None:
+        batch = load.counts
+        if batch is None:
+            batch = self._station_counts(self._stored_rows(load)).checkpoint(eager=True)
+        if batch.isEmpty():
             return False
         prev = self._metrics(consumer)
         merged = prev.join(batch, "station", "full_outer").select(
@@ -288,30 +287,26 @@ class ObservationJob:
             ),
             F.when(F.col("batch_total").isNotNull(), F.lit(now)).otherwise(F.col("updated_at_ms")).alias("updated_at_ms"),
         ).withColumn("missing_pct", guarded_percent("missing_observations", "total_observations"))
-        self._commit(consumer, merged.select(*METRICS_COLUMNS), covered)
+        self._commit(consumer, merged.select(*METRICS_COLUMNS), load)
         return True
 
-    def fold_replay_safe(self, consumer: str = REPLAY_SAFE, days: Sequence | None = None) -> bool:
+    def fold_replay_safe(self, load: LoadResult, consumer: str = REPLAY_SAFE) -> bool:
         """Replace the per-day partial counts of the days the new rows cover.
 
         The metrics change by (new partials - old partials) of those days only,
         so a reloaded day replaces its earlier counts instead of adding to them,
         and a station whose every day was replaced by loads lacking it vanishes.
         """
-        wm = self.watermark(consumer)
-        new = self._rows_above(wm, days)
         now = self.clock()
         partials = (
-            new.groupBy("dataset", "event_date", "station")
+            self._stored_rows(load).groupBy("dataset", "event_date", "station")
             .agg(
                 F.count("*").alias("total"),
                 F.count_if(F.col("value") == F.lit(self.sentinel)).alias("missing"),
-                F.max(F.struct("ingestion_ts", "load_id")).alias("covered"),
             )
             .checkpoint(eager=True)
         )
-        covered = partials.agg(F.max("covered").alias("c")).first()["c"]
-        if covered is None:
+        if partials.isEmpty():
             return False
         touched = partials.select("dataset", "event_date").distinct()
         old = self.store.day_counts().join(small(touched), ["dataset", "event_date"], "left_semi")
@@ -335,8 +330,8 @@ class ObservationJob:
             .where(F.col("total_observations") > 0)
             .withColumn("missing_pct", guarded_percent("missing_observations", "total_observations"))
         )
-        self._commit(consumer, merged.select(*METRICS_COLUMNS), covered)
-        self._write_partials(partials.drop("covered").withColumn("updated_at_ms", F.lit(now).cast("long")))
+        self._commit(consumer, merged.select(*METRICS_COLUMNS), load)
+        self._write_partials(partials.withColumn("updated_at_ms", F.lit(now).cast("long")))
         return True
 
     def _write_partials(self, partials: DataFrame) -> None:
@@ -364,7 +359,8 @@ class ObservationJob:
         stored = {r["pipeline_name"]: r["last_ingestion_ts_ms"] for r in self.store.state().collect()}
         for consumer in consumers:
             wm_ts = self.watermark(consumer)[0]
-            if wm_ts and stored.get(consumer) != wm_ts:
+            self._newest_folded[consumer] = max(wm_ts, stored.get(consumer) or 0)
+            if wm_ts > (stored.get(consumer) or 0):
                 self._pending_state[consumer] = wm_ts
         self.save_state()
 
@@ -450,10 +446,10 @@ class ObservationJob:
             result = self.ingest(load, newest)
             newest = max(newest, key)
             if result.good_rows:
-                if additive and self.watermark(ADDITIVE) < key:
-                    self.fold_additive(days=result.days)
-                if replay_safe and self.watermark(REPLAY_SAFE) < key:
-                    self.fold_replay_safe(days=result.days)
+                if additive and self.watermark(ADDITIVE) != key:
+                    self.fold_additive(result)
+                if replay_safe and self.watermark(REPLAY_SAFE) != key:
+                    self.fold_replay_safe(result)
             self.save_state()
             if result.status == "ok" and result.good_rows:
                 watermark_after = max(watermark_after, result.ingestion_ts)

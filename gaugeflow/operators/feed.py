@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import epoch_millis, event_day, parse_event_time, split_attributes
@@ -96,6 +96,28 @@ def keep_owned(valid: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
+# Dates in other spellings: a blank for the T, a one-digit hour, a fraction of zero, a Z.
+DATE_SPELLINGS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{1,2}:[0-9]{2}:[0-9]{2})(?:\.0+)?Z?\z"
+
+
+def respelled_date(date: Column) -> Column:
+    """``date`` as yyyy-MM-ddTHH:mm:ss if it is only spelled differently; other text gives no date."""
+    part = lambda i: F.regexp_extract(F.trim(date), DATE_SPELLINGS, i)
+    return F.concat(part(1), F.lit("T"), F.lpad(part(2), 8, "0"))
+
+
+def repaired_rows(rejected: DataFrame, owners: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Rejected rows that are valid once their date is respelled, and belong in the stored table.
+
+    A day takes back the rows of the load that owns it. A day without stored
+    rows takes those of the last load that has any for it.
+    """
+    broken = rejected.where(F.col("bad_reason") == "eventtime not parseable").drop("bad_reason")
+    valid = valid_rows(classify_parsed(broken.withColumn("date", respelled_date(F.col("date"))), rules))
+    unowned = owners_of_days(valid).join(owners, ["dataset", "event_date"], "left_anti")
+    return keep_owned(valid, owners.unionByName(unowned))
+
+
 @dataclass
 class Feed:
     """The raw feed of a set of loads, and the tables derived from it.
@@ -188,6 +210,10 @@ class Feed:
         """The stored good table after every load, with ``load_id`` kept."""
         return keep_owned(self.valid(), self.owners()).select(*GOOD_COLUMNS, "load_id")
 
+    def repaired(self) -> DataFrame:
+        """Quarantined rows to put back into the stored table, with ``load_id``."""
+        return repaired_rows(self.rejected(), self.owners(), self.rules).select("load_id", *GOOD_COLUMNS)
+
     def stored_good(self) -> DataFrame:
         """The stored good table in its published column order."""
         return self.stored().select(*GOOD_COLUMNS)

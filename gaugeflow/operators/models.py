@@ -47,10 +47,10 @@ def learned_value_bounds(
 def station_missing_forecast(stored: DataFrame, sentinel: int = MISSING_SENTINEL) -> DataFrame:
     """Forecast each station's missing % for the month after its last month.
 
-    Per station, a least-squares line is fitted to its monthly missing % against
-    the month index and evaluated one month ahead, clipped to [0, 100]. With
-    fewer than three months of history the forecast is the mean monthly %.
-    Also reports the history length, last month's % and the fitted slope.
+    Per station, a least-squares line through its monthly missing % is read off
+    one month ahead and clipped to [0, 100]. Of all lines that fit a single
+    month, the flat one is taken. Also reports the history length, last month's
+    % and the slope.
     """
     monthly = (
         stored.groupBy("station", F.trunc("event_date", "month").alias("month"))
@@ -58,24 +58,21 @@ def station_missing_forecast(stored: DataFrame, sentinel: int = MISSING_SENTINEL
         .withColumn("pct", guarded_percent("m", "n"))
         .withColumn("x", (F.year("month") * 12 + F.month("month")).cast("double"))
     )
-    last = F.max(F.struct("x", "month", "pct")).alias("last")
     fit = monthly.groupBy("station").agg(
         F.count("*").alias("months_of_history"),
         F.avg("pct").alias("mean_pct"),
-        F.regr_slope("pct", "x").alias("slope"),
-        F.regr_intercept("pct", "x").alias("intercept"),
-        last,
+        F.avg("x").alias("mean_x"),
+        F.coalesce(F.regr_slope("pct", "x"), F.lit(0.0)).alias("slope"),
+        F.max(F.struct("x", "month", "pct")).alias("last"),
     )
-    next_x = F.col("last.x") + F.lit(1.0)
-    trend = F.col("intercept") + F.col("slope") * next_x
-    raw = F.when((F.col("months_of_history") >= 3) & F.col("slope").isNotNull(), trend).otherwise(F.col("mean_pct"))
+    ahead = F.col("mean_pct") + F.col("slope") * (F.col("last.x") + 1 - F.col("mean_x"))
     return fit.select(
         "station",
         F.add_months(F.col("last.month"), 1).alias("forecast_month"),
         F.col("months_of_history").cast("int").alias("months_of_history"),
         F.col("last.pct").alias("last_month_pct"),
-        F.coalesce(F.col("slope"), F.lit(0.0)).alias("slope_pct_per_month"),
-        F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)).alias("forecast_missing_pct"),
+        F.col("slope").alias("slope_pct_per_month"),
+        F.least(F.greatest(ahead, F.lit(0.0)), F.lit(100.0)).alias("forecast_missing_pct"),
     )
 
 
@@ -90,39 +87,30 @@ def season(c: str = "eventtime") -> F.Column:
     )
 
 
-def reading_anomaly_scores(stored: DataFrame, min_rows: int = 8, sentinel: int = MISSING_SENTINEL) -> DataFrame:
-    """Score each stored reading against its station's hour-of-day and season profile.
+def reading_anomaly_scores(stored: DataFrame, prior_rows: int = 8, sentinel: int = MISSING_SENTINEL) -> DataFrame:
+    """Score each stored reading against its station's usual readings at that hour and season.
 
-    The profile of (station, hour, season) is the mean and standard deviation of
-    its non-missing readings. A reading's score is its absolute z-score; it is
-    null for sentinel readings and for profiles with fewer than ``min_rows``
-    readings or no spread. Higher scores are more unusual.
+    The score is the distance from the usual mean in usual standard deviations;
+    higher is more unusual. The usual readings are those of (station, hour,
+    season) and, counted as ``prior_rows`` more, those of the whole station, so
+    a small group leans on the station. One unit of variance is added, as
+    readings are whole numbers. Only sentinel readings have no score.
     """
     rows = stored.withColumn("hour", F.hour("eventtime")).withColumn("season", season())
-    present = rows.where(F.col("value") != F.lit(sentinel))
-    profile = present.groupBy("station", "hour", "season").agg(
-        F.count("*").alias("profile_rows"),
-        F.avg("value").alias("profile_mean"),
-        F.stddev_samp("value").alias("profile_std"),
+    value = F.col("value").cast("double")
+    sums = [F.count("*").alias("profile_rows"), F.sum(value).alias("s1"), F.sum(value * value).alias("s2")]
+    profile = rows.where(F.col("value") != F.lit(sentinel)).groupBy("station", "hour", "season").agg(*sums)
+    n = F.sum("profile_rows")
+    station = profile.groupBy("station").agg((F.sum("s1") / n).alias("m1"), (F.sum("s2") / n).alias("m2"))
+    weight = F.col("profile_rows") + F.lit(prior_rows)
+    usual = profile.join(station, "station").select(
+        "station", "hour", "season", "profile_rows",
+        ((F.col("s1") + prior_rows * F.col("m1")) / weight).alias("profile_mean"),
+        ((F.col("s2") + prior_rows * F.col("m2")) / weight).alias("square"),
     )
-    scored = rows.join(profile, ["station", "hour", "season"], "left")
-    usable = (
-        (F.col("value") != F.lit(sentinel))
-        & (F.col("profile_rows") >= min_rows)
-        & (F.col("profile_std") > 0)
+    variance = F.greatest(F.col("square") - F.col("profile_mean") * F.col("profile_mean"), F.lit(0.0)) + 1
+    usual = usual.withColumn("profile_std", F.sqrt(variance)).drop("square")
+    score = F.when(F.col("value") != F.lit(sentinel), F.abs(F.col("value") - F.col("profile_mean")) / F.col("profile_std"))
+    return rows.join(usual, ["station", "hour", "season"], "left").select(
+        "dataset", "station", "datatype", "eventtime", "value", "hour", "season", "profile_rows", "profile_mean", "profile_std", score.alias("score")
     )
-    score = F.when(usable, F.abs(F.col("value") - F.col("profile_mean")) / F.col("profile_std"))
-    return scored.select(
-        "dataset",
-        "station",
-        "datatype",
-        "eventtime",
-        "value",
-        "hour",
-        "season",
-        "profile_rows",
-        "profile_mean",
-        "profile_std",
-        score.alias("score"),
-    )
-

@@ -621,3 +621,51 @@ r AS (SELECT station, gap_start, gap_end, CAST(epoch(gap_end) - epoch(gap_start)
 c AS (SELECT station, count(*)::BIGINT AS distinct_times FROM t GROUP BY station)
 SELECT r.station, gap_start, gap_end, gap_seconds, distinct_times FROM r JOIN c USING (station) WHERE rn = 1"""
 )
+
+GAUGE_READINGS = """, g AS (
+  SELECT station, datatype, eventtime AS t, max(value) AS v FROM stored WHERE value <> 99999 GROUP BY ALL
+)"""
+
+STORM_EVENTS_SQL = with_stored(
+    GAUGE_READINGS
+    + """, w AS (
+  SELECT *, lag(t) OVER (PARTITION BY station, datatype ORDER BY t) AS before FROM g WHERE v > 0
+), s AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR t > before + INTERVAL 6 HOUR THEN 1 ELSE 0 END)
+            OVER (PARTITION BY station, datatype ORDER BY t) AS storm FROM w
+)
+SELECT station, datatype, min(t) AS storm_start, max(t) AS storm_end, count(*)::BIGINT AS wet_times, sum(v)::BIGINT AS total,
+       max(v) AS peak, arg_max(t, (v, -epoch_us(t))) AS peak_time
+FROM s GROUP BY station, datatype, storm"""
+)
+
+RAINFALL_EXTREMES_SQL = with_stored(
+    GAUGE_READINGS
+    + """, h AS (SELECT unnest([1, 3, 6, 12, 24])::INTEGER AS hours),
+s AS (
+  SELECT a.station, a.datatype, hours, a.t, sum(b.v)::BIGINT AS total
+  FROM g a CROSS JOIN h JOIN g b
+    ON a.station = b.station AND a.datatype = b.datatype AND b.t <= a.t AND b.t > a.t - to_hours(hours)
+  GROUP BY ALL
+)
+SELECT station, datatype, hours, max(total) AS max_total, arg_max(t, (total, -epoch_us(t))) AS window_end
+FROM s GROUP BY station, datatype, hours"""
+)
+
+REPROCESS_QUARANTINE_SQL = with_stored(
+    r""", fixed AS (
+  SELECT * EXCLUDE (date), try_strptime(
+    CASE WHEN regexp_full_match(trim(date, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{1,2}:[0-9]{2}:[0-9]{2}([.]0+)?Z?')
+         THEN replace(regexp_extract(trim(date, ' '), '^[^.Z]*'), 'T', ' ') END, '%Y-%m-%d %H:%M:%S') AS eventtime
+  FROM classified WHERE bad_reason = 'eventtime not parseable'
+), c AS (
+  SELECT *, CAST(eventtime AS DATE) AS event_date FROM fixed
+  WHERE eventtime IS NOT NULL AND datatype IS NOT NULL AND station IS NOT NULL AND value >= 0
+), takers AS (
+  SELECT * FROM owners UNION ALL
+  SELECT dataset, event_date, arg_max(load_id, (ingestion_ts, load_id)) FROM c ANTI JOIN owners USING (dataset, event_date) GROUP BY ALL
+)
+SELECT load_id, eventtime, datatype, station, CASE WHEN attributes IS NOT NULL THEN string_split(attributes, ',') END AS attributes_arr,
+       value, epoch(eventtime)::BIGINT * 1000 AS date_epoch_ms, ingestion_ts, dataset, event_date
+FROM c SEMI JOIN takers USING (dataset, event_date, load_id)"""
+)

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import approx, audits, backfill, checks, maintenance, models, series, state, summaries
+from gaugeflow.operators import approx, audits, backfill, checks, maintenance, models, rainfall, series, state, summaries
 from gaugeflow.operators import feed as feed_ops
 from gaugeflow.operators.common import distinct_loads
 from gaugeflow.plans.inputs import SPAN_END, SPAN_START, feed, stored, table
@@ -123,6 +123,21 @@ def latest_reading_per_key(spark: SparkSession, base: str) -> DataFrame:
     return series.latest_reading_per_key(feed(spark, base).valid())
 
 
+def storm_events(spark: SparkSession, base: str) -> DataFrame:
+    """Each gauge's storms, parted by more than six dry hours."""
+    return rainfall.storm_events(stored(spark, base))
+
+
+def rainfall_extremes(spark: SparkSession, base: str) -> DataFrame:
+    """Each gauge's heaviest rainfall over 1, 3, 6, 12 and 24 hours."""
+    return rainfall.rainfall_extremes(stored(spark, base))
+
+
+def reprocess_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined readings that a respelled date repairs, as the stored table takes them back."""
+    return feed(spark, base).repaired()
+
+
 # Approximate answers and models -----------------------------------------------
 
 

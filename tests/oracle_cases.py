@@ -18,6 +18,9 @@ BATCH_CASES = {
     "conflicting_readings": (queries.conflicting_readings, sql.CONFLICTING_READINGS_SQL),
     "latest_reading_per_key": (queries.latest_reading_per_key, sql.LATEST_READING_PER_KEY_SQL),
     "station_reporting_gaps": (queries.station_reporting_gaps, sql.STATION_REPORTING_GAPS_SQL),
+    "storm_events": (queries.storm_events, sql.STORM_EVENTS_SQL),
+    "rainfall_extremes": (queries.rainfall_extremes, sql.RAINFALL_EXTREMES_SQL),
+    "reprocess_quarantine": (queries.reprocess_quarantine, sql.REPROCESS_QUARANTINE_SQL),
     "missing_pct_by_day": (queries.missing_pct_by_day, sql.MISSING_PCT_BY_DAY_SQL),
     "rolling_missing_pct": (queries.rolling_missing_pct, sql.ROLLING_MISSING_PCT_SQL),
     "top_missing_stations": (queries.top_missing_stations, sql.TOP_MISSING_STATIONS_SQL),

@@ -51,3 +51,15 @@ def test_a_failed_paged_load_contributes_nothing(spark):
 def test_stored_columns(spark):
     f = Feed(readings(spark, [(1, "2010-05-01T00:00:00", "RATE", "S1", "a,", 1)]), load_runs(spark, [(1, "A", "", "", 5)]))
     assert f.stored_good().columns == GOOD_COLUMNS
+
+
+def test_respelled_dates_bring_rejected_rows_back_where_their_load_owns_the_day(spark):
+    loads = [(1, "A", "", "", 100), (2, "A", "", "", 200)]
+    rows = [(1, "2010-05-01T00:00:00", "RATE", "S", None, 0), (1, " 2010-05-01 7:00:00.00Z ", "RATE", "S", None, 1),
+            (2, "2010-05-01 08:00:00", "RATE", "S", None, 2), (1, "2010-05-02 08:00:00", "RATE", "S", None, 3),
+            (2, "2010-05-02T8:00:00", "RATE", "S", None, 4), (2, "2010-05-02T8:00:00", "RATE", "S", None, 4),
+            (2, "2010-02-30 08:00:00", "RATE", "S", None, 5), (2, "2010-05-02 08:00:00.5", "RATE", "S", None, 6),
+            (2, "2010-05-02 08:00:00", "RATE", "S", None, -1)]
+    found = Feed(readings(spark, rows), load_runs(spark, loads)).repaired()
+    times = {1: dt.datetime(2010, 5, 1, 7), 4: dt.datetime(2010, 5, 2, 8)}
+    assert sorted((r.value, r.eventtime == times[r.value]) for r in found.collect()) == [(1, True), (4, True), (4, True)]

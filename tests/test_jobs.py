@@ -119,3 +119,13 @@ def test_an_older_load_logged_late_leaves_newer_days_alone(spark):
     ObservationJob(spark, late, raw, load_runs(spark, [LOADS[2]])).run()
     ObservationJob(spark, late, raw, load_runs(spark, LOADS[:3])).run()
     assert {(r["event_date"].isoformat(), r["load_id"]) for r in late.good().collect()} == {("2010-05-01", 1), ("2010-05-02", 3)}
+
+
+def test_a_load_logged_late_is_counted_as_in_one_run(spark, plain):
+    store, raw = TableStore(spark, scratch()), readings(spark, ROWS)
+    for logged in ([LOADS[1]], [LOADS[0], LOADS[1], LOADS[3]], LOADS):
+        ObservationJob(spark, store, raw, load_runs(spark, logged)).run()
+    for consumer in (ADDITIVE, REPLAY_SAFE):
+        assert {k: v[:3] for k, v in metrics(store, consumer).items()} == {k: v[:3] for k, v in metrics(plain.store, consumer).items()}
+    assert bag(store.good()) == bag(plain.store.good())
+    assert {r["last_ingestion_ts_ms"] for r in store.state().collect()} == {4000}
