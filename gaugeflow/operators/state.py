@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow.schemas import STATE, STATE_COLUMNS
 
+DAY_MS = 24 * 60 * 60 * 1000
+
 
 def upsert_state(updates: DataFrame) -> DataFrame:
     """Replay a log of state writes as upserts keyed by exact consumer name.
@@ -69,16 +71,18 @@ def state_anomalies(updates: DataFrame) -> DataFrame:
     (earlier meaning a strictly smaller ``updated_at_ms``).
 
     Copies are counted with a map-side combined aggregate first, so a row
-    written many times is one row from then on; the running maximum per name
-    runs over distinct writes, and the extra copies come back as 'repeat' rows.
+    written many times is one row from then on; the extra copies come back as
+    'repeat' rows. The running maximum is taken over days first and then within
+    a day, so the writes of a busy consumer are spread over many tasks.
     """
     writes = updates.groupBy(*STATE_COLUMNS).agg(F.count("*").alias("copies"))
-    earlier = (
-        Window.partitionBy("pipeline_name")
-        .orderBy("updated_at_ms")
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    judged = writes.withColumn("_prev_max", F.max("last_ingestion_ts_ms").over(earlier)).withColumn(
+    writes = writes.withColumn("_day", F.floor(F.col("updated_at_ms") / DAY_MS))
+    days = writes.groupBy("pipeline_name", "_day").agg(F.max("last_ingestion_ts_ms").alias("_top"))
+    days_before = Window.partitionBy("pipeline_name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("pipeline_name", "_day", F.max("_top").over(days_before).alias("_before"))
+    in_day = Window.partitionBy("pipeline_name", "_day").orderBy("updated_at_ms").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = F.greatest("_before", F.max("last_ingestion_ts_ms").over(in_day))
+    judged = writes.join(days, ["pipeline_name", "_day"]).withColumn("_prev_max", earlier).withColumn(
         "_first",
         F.when(F.col("last_ingestion_ts_ms").isNull(), F.lit("null")).when(
             F.col("last_ingestion_ts_ms") < F.col("_prev_max"), F.lit("regression")

@@ -10,22 +10,3 @@ from gaugeflow.schemas import INPUT_TABLES
 def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``<base>/<name>.parquet`` with the table's declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
-
-
-def read_inputs(spark: SparkSession, base: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_input(spark, base, name) for name in names}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input gives fewer tasks than cores.
-
-    A file with a few large row groups is read by a few tasks, which then do
-    all of the CPU-heavy parsing and validation while other cores idle. Such
-    an input is small by construction, so a round-robin repartition is cheap.
-    An input that already has at least as many tasks as cores, as every large
-    input does, is returned unchanged and never shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
