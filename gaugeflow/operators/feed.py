@@ -76,9 +76,9 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("bad_reason").isNotNull())
 
 
-def owners_of_days(valid: DataFrame) -> DataFrame:
-    """Per (dataset, event day): the last load, in load order, with a valid row there."""
-    return valid.groupBy("dataset", "event_date").agg(F.max(load_key()).alias("owner")).select(
+def owners_of_days(valid: DataFrame, stamp: str = "ingestion_ts") -> DataFrame:
+    """Per (dataset, event day): the last load, in the order of ``stamp``, with a valid row there."""
+    return valid.groupBy("dataset", "event_date").agg(F.max(load_key(stamp)).alias("owner")).select(
         "dataset",
         "event_date",
         F.col("owner.load_id").alias("owner_load_id"),

@@ -66,9 +66,8 @@ CASE
   WHEN value < 0 THEN 'value < 0'
 END"""
 
-VALID_CTE = (
-    FEED_CTE
-    + r""",
+CLASSIFIED_CTE = (
+    r""",
 classified AS (
   SELECT *, """
     + REASON_EXPR
@@ -90,6 +89,7 @@ stored AS (
   SELECT v.* FROM valid v JOIN owners o USING (dataset, event_date, load_id)
 )"""
 )
+VALID_CTE = FEED_CTE + CLASSIFIED_CTE
 
 
 def with_stored(select: str) -> str:
@@ -669,3 +669,64 @@ SELECT load_id, eventtime, datatype, station, CASE WHEN attributes IS NOT NULL T
        value, epoch(eventtime)::BIGINT * 1000 AS date_epoch_ms, ingestion_ts, dataset, event_date
 FROM c SEMI JOIN takers USING (dataset, event_date, load_id)"""
 )
+
+# Requests to the source ---------------------------------------------------------------
+
+# A page's response is its first attempt that is not followed by another one. The order
+# of requests takes the place of the load stamp until the rows are stored.
+ANSWERS_CTE = r"""
+kinds AS (
+  SELECT *, CASE WHEN error IN ('connect', 'read') THEN error
+                 WHEN error IS NULL AND http_status IN (429, 500, 502, 503, 504) THEN 'status' END AS kind
+  FROM source_responses
+),
+tries AS (
+  SELECT *, count(kind) OVER w AS failures, count(*) FILTER (WHERE kind = 'connect') OVER w AS connects,
+         count(*) FILTER (WHERE kind = 'read') OVER w AS reads, count(*) FILTER (WHERE kind = 'status') OVER w AS busy
+  FROM kinds WINDOW w AS (PARTITION BY request_id, page_offset ORDER BY attempt)
+),
+answers AS (
+  SELECT DISTINCT ON (request_id, page_offset) request_id, page_offset, body,
+         error IS NULL AND coalesce(http_status = 200, false) AND coalesce(json_valid(body), false) AS ok
+  FROM tries WHERE kind IS NULL OR failures > 8 OR connects > 3 OR reads > 3 OR busy > 5
+  ORDER BY request_id, page_offset, attempt
+),
+firsts AS (
+  SELECT request_id, coalesce(TRY_CAST(json_extract_string(CASE WHEN ok THEN body END, '$.metadata.resultset.count') AS BIGINT), 0) AS n
+  FROM answers WHERE page_offset = 1 AND ok
+),
+needed AS (
+  SELECT f.request_id, f.n, unnest(range(1, f.n + 1, 1000)) AS page_offset FROM firsts f
+),
+failed_requests AS (
+  SELECT DISTINCT n.request_id FROM needed n LEFT JOIN answers a USING (request_id, page_offset) WHERE NOT coalesce(a.ok, false)
+),
+bodies AS (
+  SELECT a.request_id, json_extract(CASE WHEN a.ok THEN a.body END, '$.results') AS res
+  FROM needed n JOIN answers a USING (request_id, page_offset)
+  WHERE n.request_id NOT IN (SELECT request_id FROM failed_requests)
+),
+request_records AS (
+  SELECT request_id, unnest(CAST(res AS JSON[])) AS rec FROM bodies WHERE json_type(res) = 'ARRAY'
+),
+raw AS (
+  SELECT r.request_id AS load_id, q.dataset, epoch_us(q.requested_at) AS ingestion_ts,
+         json_extract_string(rec, '$.date') AS date, json_extract_string(rec, '$.datatype') AS datatype,
+         json_extract_string(rec, '$.station') AS station, json_extract_string(rec, '$.attributes') AS attributes,
+         CASE WHEN json_type(rec, '$.value') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+               AND TRY_CAST(json_extract_string(rec, '$.value') AS DOUBLE)
+                   = floor(TRY_CAST(json_extract_string(rec, '$.value') AS DOUBLE))
+              THEN TRY_CAST(TRY_CAST(json_extract_string(rec, '$.value') AS DOUBLE) AS INTEGER) END AS value
+  FROM request_records r JOIN source_requests q USING (request_id)
+  WHERE q.day BETWEEN DATE '2010-04-01' AND DATE '2010-09-30'
+)"""
+
+LOAD_DATE_RANGE_SQL = (
+    "WITH "
+    + ANSWERS_CTE
+    + CLASSIFIED_CTE
+    + """
+SELECT eventtime, datatype, station, attributes_arr, value, date_epoch_ms,
+       ingestion_ts // 1000000 * 1000 AS ingestion_ts, dataset, event_date
+FROM stored"""
+)

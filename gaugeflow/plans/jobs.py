@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugeflow.jobs.requests import store_answers
 from gaugeflow.jobs.runner import ADDITIVE, REPLAY_SAFE, ObservationJob, Stop
 from gaugeflow.jobs.store import METRICS_RUN, TableStore
-from gaugeflow.plans.inputs import FEED_TABLES, feed, input_signature
+from gaugeflow.plans.inputs import FEED_TABLES, SPAN_END, SPAN_START, feed, input_signature, table
 from gaugeflow.schemas import BAD_COLUMNS, GOOD_COLUMNS, METRICS_COLUMNS
 from gaugeflow.session import new_run_dir
 
@@ -133,4 +135,9 @@ def sql_over_tables(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-
+def load_date_range(spark: SparkSession, base: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """Store what the recorded requests for days in a range brought; the stored table."""
+    requests = table(spark, base, "source_requests").where(F.col("day").between(start, end))
+    store = TableStore(spark, new_run_dir(spark, "date-range"))
+    store_answers(store, requests, table(spark, base, "source_responses"))
+    return store.good().select(*GOOD_COLUMNS)

@@ -81,6 +81,23 @@ BACKFILL_REQUESTS = nullable_schema(
     ("requested_at", TimestampType()),
 )
 
+# Requests for one dataset and day each, and the recorded attempts to fetch their pages.
+SOURCE_REQUESTS = nullable_schema(
+    ("request_id", LongType()),
+    ("dataset", StringType()),
+    ("day", DateType()),
+    ("requested_at", TimestampType()),
+)
+
+SOURCE_RESPONSES = nullable_schema(
+    ("request_id", LongType()),
+    ("page_offset", IntegerType()),
+    ("attempt", IntegerType()),
+    ("error", StringType()),
+    ("http_status", IntegerType()),
+    ("body", StringType()),
+)
+
 INPUT_TABLES = {
     "readings": READINGS,
     "load_runs": LOAD_RUNS,
@@ -89,6 +106,8 @@ INPUT_TABLES = {
     "state_updates": STATE_UPDATES,
     "table_files": TABLE_FILES,
     "backfill_requests": BACKFILL_REQUESTS,
+    "source_requests": SOURCE_REQUESTS,
+    "source_responses": SOURCE_RESPONSES,
 }
 
 # The validated fact table, partitioned by dataset and event day. load_id is

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from gaugeflow.operators.common import ceil_div, distinct_loads, small
 
@@ -37,6 +37,7 @@ def page_plan(load_runs: DataFrame) -> DataFrame:
 # string there (or a body that is not JSON at all) marks the page as corrupt.
 PAGE_SCHEMA = StructType(
     [
+        StructField("metadata", StructType([StructField("resultset", StructType([StructField("count", LongType())]))])),
         StructField(
             "results",
             ArrayType(
@@ -73,10 +74,11 @@ def latest_attempts(feed_pages: DataFrame) -> DataFrame:
     return feed_pages.join(small(last), ["load_id", "page_offset", "attempt"], "left_semi")
 
 
-def page_responses(feed_pages: DataFrame) -> DataFrame:
-    """The response of each (load, page): its last attempt, parsed once.
+def parse_bodies(responses: DataFrame, *keep: str) -> DataFrame:
+    """Parse the bodies of ``responses`` once; columns ``keep`` stay beside the result.
 
     ``ok`` is true when the status is 200 and the body is complete JSON;
+    ``reported`` is the count of rows that it states for the whole request and
     ``records`` holds its ``results`` array (null when absent or not an array).
     Bodies are parsed with a fixed schema; only a body the schema parser flags
     is checked again with a strict JSON parser, so a page whose values merely
@@ -84,9 +86,8 @@ def page_responses(feed_pages: DataFrame) -> DataFrame:
     """
     # As the only member of an object, a body can't be followed by other text.
     whole = F.concat(F.lit('{"page":'), F.col("body"), F.lit("}"))
-    parsed = latest_attempts(feed_pages).select(
-        "load_id",
-        "page_offset",
+    parsed = responses.select(
+        *keep,
         "http_status",
         whole.alias("whole"),
         F.from_json(whole, WRAPPED_PAGE, STRICT_JSON).alias("p"),
@@ -95,14 +96,19 @@ def page_responses(feed_pages: DataFrame) -> DataFrame:
         F.col("p._corrupt_record").isNotNull() & F.try_parse_json(F.col("whole")).isNull()
     )
     return parsed.select(
-        "load_id",
-        "page_offset",
+        *keep,
         "http_status",
         ((F.col("http_status") == 200) & ~broken).alias("ok"),
+        F.when(~broken, F.col("p.page.metadata.resultset.count")).alias("reported"),
         F.when(~broken, F.col("p.page.results")).alias("records"),
     )
 
 
+def page_responses(feed_pages: DataFrame) -> DataFrame:
+    """The response of each (load, page): its last attempt, parsed once."""
+    return parse_bodies(latest_attempts(feed_pages), "load_id", "page_offset").drop("reported")
+
+
 def failed_loads(responses: DataFrame) -> DataFrame:
     """Loads with at least one response that is not a complete 200 body."""
     return responses.groupBy("load_id").agg(F.bool_and("ok").alias("all_ok")).where(~F.col("all_ok")).select("load_id")

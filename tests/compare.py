@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ["readings", "load_runs", "feed_pages", "source_day_counts", "state_updates", "table_files", "backfill_requests"]
+INPUT_TABLES = ["readings", "load_runs", "feed_pages", "source_day_counts", "state_updates", "table_files", "backfill_requests", "source_requests", "source_responses"]
 
 
 def duckdb_over(base: str) -> duckdb.DuckDBPyConnection:

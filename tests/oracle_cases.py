@@ -54,6 +54,7 @@ BATCH_CASES = {
     "date_chunks": (queries.date_chunks, sql.DATE_CHUNKS_SQL),
     "stored_good": (queries.stored_good, sql.STORED_GOOD_SQL),
     "quarantine": (queries.quarantine, sql.INGEST_QUARANTINE_SQL),
+    "load_date_range": (jobs.load_date_range, sql.LOAD_DATE_RANGE_SQL),
     "streaming_reject_counts": (queries.streaming_reject_counts, sql.STREAMING_REJECT_COUNTS_SQL),
     "streaming_station_last_seen": (queries.streaming_station_last_seen, sql.STREAMING_STATION_LAST_SEEN_SQL),
 }
