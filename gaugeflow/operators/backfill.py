@@ -62,7 +62,7 @@ def runs_to_chunks(days: DataFrame, key: str, max_chunk: int) -> DataFrame:
     return runs.select(key, F.inline(chunk_range(F.col("s"), F.col("e"), F.lit(max_chunk))))
 
 
-def backfill_plan(
+def days_to_reload(
     loads: DataFrame,
     raw: DataFrame,
     stored_days: DataFrame,
@@ -70,9 +70,8 @@ def backfill_plan(
     failed_loads: DataFrame | None,
     span_start: str,
     span_end: str,
-    max_chunk: int = 31,
 ) -> DataFrame:
-    """Dataset days to reload, merged into runs and cut into chunks of at most ``max_chunk`` days.
+    """Dataset days (dataset, day) that are missing or short.
 
     A day needs reloading when the stored table has no row for it, or when the
     last non-failed load whose requested range covers it delivered fewer rows
@@ -108,61 +107,9 @@ def backfill_plan(
         .select("dataset", "day")
     )
     empty = grid.join(stored_days.select("dataset", F.col("event_date").alias("day")), ["dataset", "day"], "left_anti")
-    need = empty.unionByName(short).distinct()
-    return runs_to_chunks(need, "dataset", max_chunk)
+    return empty.unionByName(short).distinct()
 
 
-def backfill_until_complete(
-    readings: DataFrame,
-    load_runs: DataFrame,
-    feed_pages: DataFrame | None,
-    source_day_counts: DataFrame,
-    fetch,
-    span_start: str,
-    span_end: str,
-    max_chunk: int = 31,
-    budget: int = 3,
-) -> DataFrame:
-    """Reload short or missing days until none is left, no round helps, or the budget is spent.
-
-    Each round plans reload chunks with ``backfill_plan`` over everything
-    loaded so far, asks ``fetch(plan, first_load_id, first_stamp)`` for the
-    source's answer, a tuple of (raw rows with ``load_id``, load-log rows, the
-    source's day counts for the new loads), and appends it as new loads in load
-    order. Returns one row per round: chunks and days requested, rows
-    delivered, and the days still needing a reload after the round.
-    """
-    from gaugeflow.operators.common import distinct_loads
-    from gaugeflow.operators.feed import Feed
-
-    def plan_of(readings, load_runs, counts):
-        f = Feed(readings, load_runs, feed_pages)
-        stored_days = f.owners().select("dataset", "event_date")
-        plan = backfill_plan(distinct_loads(load_runs), f.classified(), stored_days, counts, f.failed, span_start, span_end, max_chunk)
-        return plan.checkpoint(eager=True)
-
-    spark = readings.sparkSession
-    def days_of(plan):
-        return plan.agg(F.sum(F.datediff("chunk_end", "chunk_start") + 1)).first()[0] or 0
-
-    rounds = []
-    plan = plan_of(readings, load_runs, source_day_counts)
-    for number in range(1, budget + 1):
-        chunks, days = plan.count(), days_of(plan)
-        if chunks == 0:
-            break
-        top = load_runs.agg(F.max("load_id").alias("i"), F.max("ingestion_ts").alias("t")).first()
-        rows, loads, counts = fetch(plan, (top["i"] or 0) + 1, (top["t"] or 0) + 1000)
-        delivered = rows.count()
-        readings = readings.unionByName(rows.select(*readings.columns))
-        load_runs = load_runs.unionByName(loads.select(*load_runs.columns))
-        source_day_counts = source_day_counts.unionByName(counts.select(*source_day_counts.columns))
-        plan = plan_of(readings, load_runs, source_day_counts)
-        left = days_of(plan)
-        rounds.append((number, chunks, days, delivered, left))
-        if left >= days:
-            break
-    return spark.createDataFrame(
-        rounds,
-        "round int, chunks_requested long, days_requested long, rows_delivered long, days_still_needed long",
-    )
+def backfill_plan(*inputs, max_chunk: int = 31) -> DataFrame:
+    """The days that ``days_to_reload(*inputs)`` finds, merged into runs and cut into chunks of at most ``max_chunk`` days."""
+    return runs_to_chunks(days_to_reload(*inputs), "dataset", max_chunk)

@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.jobs.requests import store_answers
+from gaugeflow.jobs.requests import fill_days, read_answers, store_answers
 from gaugeflow.jobs.runner import ADDITIVE, REPLAY_SAFE, ObservationJob, Stop
 from gaugeflow.jobs.store import METRICS_RUN, TableStore
+from gaugeflow.operators.backfill import days_to_reload
 from gaugeflow.plans.inputs import FEED_TABLES, SPAN_END, SPAN_START, feed, input_signature, table
+from gaugeflow.plans.queries import reload_inputs
 from gaugeflow.schemas import BAD_COLUMNS, GOOD_COLUMNS, METRICS_COLUMNS
-from gaugeflow.session import new_run_dir
+from gaugeflow.session import materialize, new_run_dir
 
 REPORT_COLUMNS = ["load_id", "ingestion_ts", "status", "good_rows", "bad_rows", "days_replaced", "watermark_after"]
 
@@ -139,5 +141,13 @@ def load_date_range(spark: SparkSession, base: str, start: str = SPAN_START, end
     """Store what the recorded requests for days in a range brought; the stored table."""
     requests = table(spark, base, "source_requests").where(F.col("day").between(start, end))
     store = TableStore(spark, new_run_dir(spark, "date-range"))
-    store_answers(store, requests, table(spark, base, "source_responses"))
+    store_answers(store, *read_answers(requests, table(spark, base, "source_responses")))
     return store.good().select(*GOOD_COLUMNS)
+
+
+def backfill_until_complete(spark: SparkSession, base: str) -> DataFrame:
+    """Reload missing and short days from the recorded requests, up to three times each; one row per day."""
+    days = materialize(days_to_reload(*reload_inputs(spark, base)), "days-to-reload")
+    store = TableStore(spark, new_run_dir(spark, "reloaded"))
+    recorded = [table(spark, base, name) for name in ("source_requests", "source_responses")]
+    return fill_days(store, days, feed(spark, base).stored(), *recorded)

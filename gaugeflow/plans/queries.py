@@ -290,19 +290,16 @@ def date_chunks(spark: SparkSession, base: str) -> DataFrame:
     return backfill.date_chunks(table(spark, base, "backfill_requests"))
 
 
-def backfill_plan(spark: SparkSession, base: str) -> DataFrame:
+def reload_inputs(spark: SparkSession, base: str) -> tuple:
+    """What finding the days to reload takes: loads, their rows and days, the source's counts and the span."""
     f = feed(spark, base)
     stored_days = f.owners().select("dataset", "event_date")
-    return backfill.backfill_plan(
-        distinct_loads(f.load_runs),
-        f.classified(),
-        stored_days,
-        table(spark, base, "source_day_counts"),
-        f.failed,
-        SPAN_START,
-        SPAN_END,
-        max_chunk=31,
-    )
+    counts = table(spark, base, "source_day_counts")
+    return distinct_loads(f.load_runs), f.classified(), stored_days, counts, f.failed, SPAN_START, SPAN_END
+
+
+def backfill_plan(spark: SparkSession, base: str) -> DataFrame:
+    return backfill.backfill_plan(*reload_inputs(spark, base), max_chunk=31)
 
 
 # Storage listing ------------------------------------------------------------------
