@@ -427,8 +427,9 @@ class ObservationJob:
         ``again`` also ingests finished loads, as when more of their rows have arrived.
         Maintenance (compaction and run expiry) runs at the end only when asked.
         """
-        self.init()
-        self._reconcile_state([c for c, on in ((ADDITIVE, additive), (REPLAY_SAFE, replay_safe)) if on])
+        consumers = [c for c, on in ((ADDITIVE, additive), (REPLAY_SAFE, replay_safe)) if on]
+        self.init(consumers)
+        self._reconcile_state(consumers)
         finished = self._finished()
         loads = self.load_order()
         if replay_safe:

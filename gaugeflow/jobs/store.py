@@ -187,3 +187,32 @@ class TableStore:
         for name, df in views.items():
             df.createOrReplaceTempView(prefix + name)
         return [prefix + n for n in views]
+
+    def register_tables(self, schema: str) -> list[str]:
+        """Make the four stored tables readable as ``<schema>.<table>``; returns those names.
+
+        Creates what is absent and changes no row. Days of later loads show up by
+        themselves; metrics and state do once this is called again after a run.
+        """
+        from gaugeflow.schemas import BAD_COLUMNS, GOOD_COLUMNS
+
+        newest = lambda name: f"{self.path(name)}/run={(self.runs(name) or [0])[-1]}"
+        tables = {
+            "good": ([GOOD[c] for c in GOOD_COLUMNS], self.path("good"), "PARTITIONED BY (dataset, event_date)"),
+            "bad": ([BAD_STORED[c] for c in BAD_COLUMNS], self.path("bad"), "OPTIONS (recursiveFileLookup 'true')"),
+            "missing_metrics": (METRICS.fields, newest("missing_metrics"), ""),
+            "pipeline_state": (STATE.fields, newest("pipeline_state"), ""),
+        }
+        sql = self.spark.sql
+        # Days are found by listing folders, so that the catalog needs no upkeep after a load.
+        setting = "spark.sql.hive.manageFilesourcePartitions"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "false")
+        sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self.path('catalog')}'")
+        for name, (fields, path, layout) in tables.items():
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+            sql(f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({columns}) USING parquet {layout} LOCATION '{path}'")
+            sql(f"ALTER TABLE {schema}.{name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(f"{schema}.{name}")
+        self.spark.conf.set(setting, before)
+        return [f"{schema}.{name}" for name in tables]

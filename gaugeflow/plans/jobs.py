@@ -151,3 +151,21 @@ def backfill_until_complete(spark: SparkSession, base: str) -> DataFrame:
     store = TableStore(spark, new_run_dir(spark, "reloaded"))
     recorded = [table(spark, base, name) for name in ("source_requests", "source_responses")]
     return fill_days(store, days, feed(spark, base).stored(), *recorded)
+
+
+def init_tables(spark: SparkSession, base: str, schema: str = "assignment") -> DataFrame:
+    """Create the stored tables in a schema, load them, and describe them as read by name.
+
+    One row per column of each table, with the table's number of rows.
+    """
+    job = _job(spark, base, "tables")
+    job.init([REPLAY_SAFE])
+    job.store.register_tables(schema)
+    job.run(additive=False)
+    job.init([REPLAY_SAFE])
+    described = []
+    for name in job.store.register_tables(schema):
+        stored = spark.table(name)
+        rows = stored.count()
+        described += [(name.split(".")[-1], i, f.name, f.dataType.simpleString(), rows) for i, f in enumerate(stored.schema, 1)]
+    return spark.createDataFrame(described, "table_name string, position int, column_name string, data_type string, table_rows long")

@@ -129,3 +129,17 @@ def test_a_load_logged_late_is_counted_as_in_one_run(spark, plain):
         assert {k: v[:3] for k, v in metrics(store, consumer).items()} == {k: v[:3] for k, v in metrics(plain.store, consumer).items()}
     assert bag(store.good()) == bag(plain.store.good())
     assert {r["last_ingestion_ts_ms"] for r in store.state().collect()} == {4000}
+
+
+def test_stored_tables_are_read_by_name_and_created_once(spark):
+    store, tick = TableStore(spark, scratch()), clock()
+    job = ObservationJob(spark, store, readings(spark, ROWS), load_runs(spark, LOADS), clock=tick)
+    job.init([REPLAY_SAFE])
+    rows = lambda: [spark.table(name).count() for name in store.register_tables("gauges")]
+    assert rows() == [0, 0, 0, 1]
+    job.run(additive=False)
+    assert rows() == [store.good().count(), 1, 2, 1]
+    job.init([REPLAY_SAFE])
+    assert rows() == [store.good().count(), 1, 2, 1]
+    assert spark.table("gauges.pipeline_state").first()["last_ingestion_ts_ms"] == 4000
+    assert bag(spark.table("gauges.good")) == bag(store.good().drop("load_id"))
