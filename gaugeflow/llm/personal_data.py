@@ -54,6 +54,25 @@ def mod_97(account: Column) -> Column:
     return F.length(compact).between(15, 34) & (F.aggregate(moved, F.lit(0), step) == 1)
 
 
+# How long the account numbers of each country are, blanks aside.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Account numbers in groups of four, with or without blanks, that end where their country's numbers end."""
+
+    def of_length(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    return f"(?<![A-Za-z0-9])(?:{'|'.join(of_length(*item) for item in ACCOUNT_LENGTHS.items())})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     name: str
@@ -69,7 +88,7 @@ KINDS = (
     # A run of under 16 digits can't be a card, wherever in it the search starts.
     Kind("card", r"(?:(?<![0-9])(?<![0-9][ -])|\G)[0-9](?:[ -]?[0-9]){15,}+", luhn, 0.6, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(8, 15), 0.5, "phone|tel|call|fax|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", mod_97, 0.6, "iban|account|bank"),
+    Kind("iban", account_pattern(), mod_97, 0.6, "iban|account|bank"),
     Kind("secret", r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,128}(?![A-Za-z0-9])", lambda v: F.lit(True), 0.2, "token|secret|key|password"),
 )
 # The kinds whose spans are defined by form alone; their priors suffice.

@@ -71,6 +71,16 @@ def test_personal_data_is_found_and_masked(spark):
     assert "[EMAIL]" in masked[1] and "ab12" not in masked[1] and "@" not in masked[1]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Account numbers made up for the test; the last one has a wrong check number.
+    valid = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874", "BE68539007547034", "NO93 8601 1117 947"]
+    text = " ".join(valid) + " USD 50, BE69 5390 0754 7034 EUR"
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = personal_data.find_personal_data(df).select("spans").first().spans
+    assert [text[s.start : s.stop] for s in spans if s.kind == "iban"] == valid
+    assert personal_data.mask_personal_data(df).first().text == "[IBAN] " * 5 + "USD 50, BE69 5390 0754 7034 EUR"
+
+
 def test_text_statistics_equal_a_plain_count():
     text = "a b c d e a b c d e\na b\n#x a\n\na b\n" + prose(3)
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
