@@ -89,7 +89,7 @@ KINDS = (
     Kind("card", r"(?:(?<![0-9])(?<![0-9][ -])|\G)[0-9](?:[ -]?[0-9]){15,}+", luhn, 0.6, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(8, 15), 0.5, "phone|tel|call|fax|mobile"),
     Kind("iban", account_pattern(), mod_97, 0.6, "iban|account|bank"),
-    Kind("secret", r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,128}(?![A-Za-z0-9])", lambda v: F.lit(True), 0.2, "token|secret|key|password"),
+    Kind("secret", r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,}+(?![A-Za-z0-9])", lambda v: F.lit(True), 0.2, "token|secret|key|password"),
 )
 # The kinds whose spans are defined by form alone; their priors suffice.
 PLAIN_KINDS = KINDS[:4]

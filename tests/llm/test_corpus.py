@@ -81,6 +81,13 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert personal_data.mask_personal_data(df).first().text == "[IBAN] " * 5 + "USD 50, BE69 5390 0754 7034 EUR"
 
 
+def test_secrets_of_any_length_are_found(spark):
+    # Keys made up for the test.
+    keys = ["0123456789abcdef" * n for n in (2, 8, 9, 256)]
+    df = spark.createDataFrame([(i, f"token {key} end") for i, key in enumerate(keys)], "doc_id long, text string")
+    assert [r.text for r in personal_data.mask_personal_data(df).collect()] == ["token [SECRET] end"] * len(keys)
+
+
 def test_text_statistics_equal_a_plain_count():
     text = "a b c d e a b c d e\na b\n#x a\n\na b\n" + prose(3)
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
