@@ -1,6 +1,9 @@
-"""Document fingerprints that tell how many paragraphs two texts differ in.
+"""Document fingerprints that tell how many passages two texts differ in.
 
-A fingerprint is an invertible Bloom lookup sketch. Every distinct paragraph's
+Passages are a few words long and end where the words themselves say, so an
+insertion changes only the passages it touches, also in a text of one line.
+
+A fingerprint is an invertible Bloom lookup sketch. Every distinct passage's
 digest is added to three cells; a cell keeps how many digests it holds and the
 exclusive or of them and of their checks. Subtracting two sketches cancels what
 the texts share. A cell left with a single digest reveals it; taking that digest
@@ -21,8 +24,13 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.tables import read_corpus
 from gaugeflow.session import materialize
 
-# Paragraphs are lines; longer lines are cut after so many characters.
-PARAGRAPH = r"[^\n]{1,200}"
+# Words end at blanks. In scripts without blanks, and in runs too long for a word, each character counts as one.
+LETTER = r"[!-\x{DFF}\x{10A0}-\x{177F}\x{1800}-\x{2E7F}]"
+WORD = rf"(?s){LETTER}{{1,40}}+(?!{LETTER})[ \t]*+|."
+# One word in so many, chosen by its hash, ends a passage. So does a line's end.
+PASSAGE_WORDS = 2
+# Where no word does, as in endless repetitions, passages end after so many characters.
+PASSAGE = r"[^\n]{1,200}"
 # A sketch has three rows of eight cells. A digest is in one cell of each row.
 ROWS, ROW_CELLS = 3, 8
 # Digests that one small sketch is meant for, and the most it is searched for.
@@ -37,9 +45,16 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def paragraph_digests(text: Column) -> Column:
-    """The distinct digests of a text's paragraphs; none for an empty text."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
+def passages(text: Column) -> Column:
+    """The passages of a text in order; none for an empty text."""
+    last = lambda word: F.xxhash64(word).bitwiseAND(F.lit(PASSAGE_WORDS - 1)) == 0
+    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.when(last(w), F.concat(w, F.lit("\n"))).otherwise(w))
+    return F.regexp_extract_all(F.array_join(words, ""), F.lit(PASSAGE), F.lit(0))
+
+
+def passage_digests(text: Column) -> Column:
+    """The distinct digests of a text's passages."""
+    return F.array_distinct(F.transform(passages(text), lambda p: F.xxhash64(p)))
 
 
 def cells_of(digest: Column) -> Column:
@@ -53,19 +68,24 @@ def xor_all(values: Column, of: Callable[[Column], Column]) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(of(b)))
 
 
-def small_sketch(digests: Column) -> Column:
-    """The cells (bit, n, digest, check) that a few digests fill."""
-    marked = F.transform(digests, lambda d: F.struct(d.alias("digest"), cells_of(d).alias("cells")))
+def marked(digests: Column) -> Column:
+    """Digests with what a sketch needs of each: its check and its cells."""
+    return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.xxhash64(d).alias("check"), cells_of(d).alias("cells")))
 
-    def cell(bit: Column, held: Column) -> Column:
-        digest, check = xor_all(held, lambda m: m["digest"]), xor_all(held, lambda m: F.xxhash64(m["digest"]))
-        return F.struct(bit.alias("bit"), F.size(held).alias("n"), digest.alias("digest"), check.alias("check"))
 
-    bits = F.array(*[F.lit(1 << i) for i in range(ROWS * ROW_CELLS)])
-    fill = lambda all_marked: F.transform(
-        bits, lambda bit: bound(F.filter(all_marked, lambda m: m["cells"].bitwiseAND(bit) != 0), lambda held: cell(bit, held))
-    )
-    return bound(marked, fill)
+def small_sketch(added: Column, taken: Column | None = None) -> Column:
+    """The cells (bit, n, digest, check) that a few marked digests fill, less those that ``taken`` fill."""
+
+    def cell(bit: Column) -> Column:
+        held = lambda side: F.filter(side, lambda m: m["cells"].bitwiseAND(bit) != 0)
+        n = lambda sides: F.size(sides["added"]) - (0 if taken is None else F.size(sides["taken"]))
+        both = lambda sides: sides["added"] if taken is None else F.concat(sides["added"], sides["taken"])
+        sides = F.struct(held(added).alias("added"), *([] if taken is None else [held(taken).alias("taken")]))
+        return bound(sides, lambda h: bound(F.struct(n(h).alias("n"), both(h).alias("all")), lambda c: F.struct(
+            bit.alias("bit"), c["n"].alias("n"), xor_all(c["all"], lambda m: m["digest"]).alias("digest"), xor_all(c["all"], lambda m: m["check"]).alias("check")
+        )))
+
+    return F.transform(F.array(*[F.lit(1 << i) for i in range(ROWS * ROW_CELLS)]), cell)
 
 
 def less(a: Column, b: Column) -> Column:
@@ -74,8 +94,8 @@ def less(a: Column, b: Column) -> Column:
     return F.struct(a["bit"].alias("bit"), (a["n"] - b["n"]).alias("n"), digest.alias("digest"), check.alias("check"))
 
 
-def peeled(cells: Column) -> Column:
-    """How many digests a subtracted sketch holds, or null if some can't be recovered."""
+def peeled(cells: Column, most: Column) -> Column:
+    """How many digests, ``most`` at most, a subtracted sketch holds, or null if some can't be recovered."""
 
     def take_out(state: Column, single: Column) -> Column:
         rest = bound(cells_of(single["digest"]), lambda own: F.transform(
@@ -90,7 +110,7 @@ def peeled(cells: Column) -> Column:
     def search(subtracted: Column) -> Column:
         # Every digest taken out empties a cell, so there are no more steps than full cells.
         full = F.size(F.filter(subtracted, lambda c: c["digest"] != 0))
-        steps = F.slice(F.array(*[F.lit(i) for i in range(MOST_FOUND)]), F.lit(1), full)
+        steps = F.slice(F.array(*[F.lit(i) for i in range(MOST_FOUND)]), F.lit(1), F.least(full, most))
         start = F.struct(subtracted.alias("cells"), F.lit(0).alias("found"))
         empty = lambda s: F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["digest"] == 0))
         return F.aggregate(steps, start, step, lambda s: F.when(empty(s), s["found"]))
@@ -99,10 +119,10 @@ def peeled(cells: Column) -> Column:
 
 
 def in_parts(sets: Column, parts: Column, shift: int, count: Callable[[Column], Column]) -> Column:
-    """The sum of ``count`` over ``parts`` parts (a power of two) of the digests in ``sets`` (left, right)."""
+    """The sum of ``count`` over ``parts`` parts (a power of two) of the marked digests in ``sets`` (left, right)."""
 
     def part(i: Column) -> Column:
-        own = lambda digests: F.filter(digests, lambda d: F.shiftrightunsigned(d, shift).bitwiseAND(parts - 1) == i)
+        own = lambda side: F.filter(side, lambda m: F.shiftrightunsigned(m["digest"], shift).bitwiseAND(parts - 1) == i)
         return bound(F.struct(own(sets["left"]).alias("left"), own(sets["right"]).alias("right")), count)
 
     return F.aggregate(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), part), F.lit(0), lambda a, b: a + b)
@@ -110,7 +130,7 @@ def in_parts(sets: Column, parts: Column, shift: int, count: Callable[[Column],
 
 def differing(sets: Column, retries: int = RETRIES) -> Column:
     """How many digests are in one of two sets only, by subtracting their sketches; null on failure."""
-    found = peeled(F.zip_with(small_sketch(sets["left"]), small_sketch(sets["right"]), less))
+    found = peeled(small_sketch(sets["left"], sets["right"]), F.size(sets["left"]) + F.size(sets["right"]))
     if not retries:
         return found
     finer = in_parts(sets, F.lit(4).cast("long"), 24 + 2 * retries, lambda part: differing(part, retries - 1))
@@ -118,14 +138,17 @@ def differing(sets: Column, retries: int = RETRIES) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Shared paragraphs over all paragraphs of two digest sets, from 0 to 1; two empty texts are alike.
+    """Shared passages over all passages of two digest sets, from 0 to 1; two empty texts are alike.
 
-    In the rare case that all finer sketches fail too, the sets are compared.
+    The digests are dealt into groups and each group into parts, so that no
+    step goes through all of them for every part. In the rare case that all
+    finer sketches fail too, the sets are compared.
     """
     both = F.size(left) + F.size(right)
-    parts = F.pow(F.lit(2), F.greatest(F.lit(0), F.round(F.log2(F.greatest(both, F.lit(1)) / LOAD)))).cast("long")
-    sets = F.struct(left.alias("left"), right.alias("right"))
-    found = bound(parts, lambda n: in_parts(sets, n, 34, lambda part: differing(part)))
+    halvings = F.greatest(F.lit(0), F.round(F.log2(F.greatest(both, F.lit(1)) / LOAD))).cast("int")
+    groups, parts = (F.pow(F.lit(2), F.floor((halvings + i) / 2)).cast("long") for i in (0, 1))
+    sets = F.struct(marked(left).alias("left"), marked(right).alias("right"), groups.alias("groups"), parts.alias("parts"))
+    found = bound(sets, lambda s: in_parts(s, s["groups"], 49, lambda group: in_parts(group, s["parts"], 34, lambda part: differing(part))))
     apart = F.coalesce(found, both - 2 * F.size(F.array_intersect(left, right)))
     return F.when(both == 0, 1.0).otherwise(bound(apart, lambda d: (both - d) / (both + d)))
 
@@ -133,7 +156,7 @@ def likeness(left: Column, right: Column) -> Column:
 def fingerprint(digests: Column) -> Column:
     """The smallest sketch of a text as hexadecimal digits: 4 for the number in a cell, 16 for its digests."""
     digits = lambda c: F.concat(F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["digest"]), 16, "0"))
-    return F.lower(F.array_join(F.transform(small_sketch(digests), digits), ""))
+    return F.lower(F.array_join(bound(marked(digests), lambda m: F.transform(small_sketch(m), digits)), ""))
 
 
 def following_ids(ids: DataFrame) -> DataFrame:
@@ -165,7 +188,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     order = materialize(following_ids(lengths), "next-ids")
     wanted = order.select(F.col("doc_id").alias("reader"), F.col("next_id").alias("doc_id"), F.floor(F.col("longest") / 4).cast("int").alias("n"))
     starts = known.join(wanted, "doc_id").select(
-        "reader", F.struct(F.substr("text", F.lit(1), F.col("n")).alias("start"), paragraph_digests(F.col("text")).alias("digests")).alias("next")
+        "reader", F.struct(F.substr("text", F.lit(1), F.col("n")).alias("start"), passage_digests(F.col("text")).alias("digests")).alias("next")
     )
     starts = starts.groupBy("reader").agg(F.min("next").alias("next"))
     # Both joins deal the texts out by doc_id alike, so Spark shuffles them once.
@@ -175,7 +198,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     replaced = F.floor(n / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), n - replaced), F.substr("next.start", F.lit(1), replaced))
     pairs = pairs.select("doc_id", "text", n.cast("long").alias("n_chars"), F.coalesce(edited, "text").alias("edited"), F.coalesce("next.digests", F.array().cast("array<long>")).alias("next"))
-    sets = pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("changed"), "next")
+    sets = pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), passage_digests(F.col("text")).alias("own"), passage_digests(F.col("edited")).alias("changed"), "next")
     return sets.select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),

@@ -152,10 +152,13 @@ def test_one_document_per_group_stays(spark, docs):
     assert 1 in ids and 40 not in ids and {42, 43, 44} & set(ids) == {42}
 
 
-def test_sketches_count_shared_paragraphs(spark, docs):
+def test_sketches_count_shared_passages(spark, docs):
     rows = {r.doc_id: r for r in text_sketches.compare_with_next(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()}
     text = {r.doc_id: r.text or "" for r in docs.collect() if r.doc_id is not None}
-    parts = lambda t: set(re.findall(r"[^\n]{1,200}", t))
+    pairs = [(i, text[i][: len(text[i]) - len(text[i]) // 4] + text[(i + 1) % len(text)][: len(text[i]) // 4]) for i in rows]
+    every = spark.createDataFrame([(t,) for t in {*text.values(), *(e for _, e in pairs)}], "text string")
+    cut = {r.text: set(r.parts) for r in every.select("text", text_sketches.passages(F.col("text")).alias("parts")).collect()}
+    parts = cut.__getitem__
     for i, row in rows.items():
         other = text[(i + 1) % len(text)]
         n = len(text[i]) // 4
@@ -167,6 +170,19 @@ def test_sketches_count_shared_paragraphs(spark, docs):
     assert rows[1].fingerprint == rows[40].fingerprint
 
 
+def test_passages_end_where_the_words_say(spark):
+    line = prose(7, 2000)
+    texts = [line, "Well, " + line, prose(8, 20), prose(9, 20), "東京都に雨が降り、古い屋根の上で朝まで光っていた。", "x" * 1000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = [r.parts for r in df.orderBy("doc_id").select(text_sketches.passages(F.col("text")).alias("parts")).collect()]
+    assert ["".join(parts) for parts in cut] == texts
+    assert len(set(cut[0]) ^ set(cut[1])) <= 3
+    assert all(len(parts) > 3 for parts in cut)
+    # A text of one short line still shares most of itself with its edited version.
+    near = {r.doc_id: r.near_edited for r in text_sketches.compare_with_next(df).collect()}
+    assert near[2] > 0.3
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, docs):
     import sentencepiece
 
