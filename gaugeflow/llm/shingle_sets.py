@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.tables import read_corpus
+from gaugeflow.operators.common import small
 from gaugeflow.session import materialize
 
 SHINGLE_WORDS = 4
@@ -37,6 +38,8 @@ MAX_BITS = 36
 CROWDED = 50_000
 # Shingles of a group that one task compares at once, as 8 bytes each.
 BLOCK_SHINGLES = 2_000_000
+# Texts with candidates that are broadcast at most, as three longs each.
+BROADCAST_TEXTS = 1_000_000
 
 _random = np.random.default_rng(7)
 # For each bin, the order in which it looks for a filled one.
@@ -219,6 +222,8 @@ def confirmed_links(sets: DataFrame, edges: DataFrame, percent: int = LEAST_PERC
         "node", "at", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     )
     dealt = dealt.select("node", "at", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("key"))
+    # While the texts that have candidates are few, the sets of all others are left out before anything is shuffled.
+    dealt = small(materialize(dealt, "dealt-groups"), BROADCAST_TEXTS)
     meeting = sets.select("at", "hashes").join(dealt, "at").select("key", "node", "hashes")
     return meeting.repartition("key").sortWithinPartitions("key").mapInArrow(per_partition, "a long, b long")
 
