@@ -2,9 +2,9 @@
 
 For each load in load order the job
 
-1. reads the load's raw rows (table rows, or its recorded pages after checking
-   that every page arrived whole), classifies them and materialises the
-   result once in the checkpoint folder;
+1. reads the load's raw rows, which one pass over the inputs has dealt into a
+   folder per load (table rows, and recorded pages after checking that every page
+   arrived whole), and classifies them once;
 2. writes the valid rows over exactly the (dataset, event day) partitions
    they cover, and the rejected rows into the load's own quarantine partition;
 3. folds the load into each consumer's metrics: additively (every load counted
@@ -39,7 +39,7 @@ from gaugeflow.operators.common import small
 from gaugeflow.operators.feed import RAW_COLUMNS, classify_parsed, conform_raw, normalize
 from gaugeflow.operators.state import upsert
 from gaugeflow.schemas import BAD_COLUMNS, GOOD, METRICS_COLUMNS, STATE
-from gaugeflow.session import configure
+from gaugeflow.session import configure, new_run_dir
 from gaugeflow.sources.pages import decode_responses, page_responses
 
 log = logging.getLogger(__name__)
@@ -102,8 +102,8 @@ class ObservationJob:
         self.stop = stop or (lambda label: None)
         self.sentinel = sentinel
         self._watermarks: dict[str, tuple[int, int]] = {}
-        self._parsed: DataFrame | None = None
-        self._paged: set[int] | None = None
+        self._staged: DataFrame | None = None
+        self._fetched: dict[int, tuple[int, bool]] = {}
         self._pending_state: dict[str, int] = {}
         self._newest_folded: dict[str, int] = {}
 
@@ -126,38 +126,38 @@ class ObservationJob:
         loads = self.load_runs.distinct().orderBy("ingestion_ts", "load_id")
         return loads.collect()
 
+    def stage(self, loads: Sequence[Row]) -> None:
+        """Deal the raw rows of ``loads`` into one folder per load, in one pass over the inputs.
+
+        Each load then reads its own folder only. Pages are decoded on the way;
+        loads whose pages did not all arrive whole bring no rows.
+        """
+        ids = self.spark.createDataFrame([(load["load_id"],) for load in loads], "load_id long").distinct()
+        rows = conform_raw(self.readings.select("load_id", *RAW_COLUMNS)).join(small(ids), "load_id", "left_semi")
+        if self.feed_pages is not None:
+            pages = page_responses(self.feed_pages.join(small(ids), "load_id", "left_semi")).checkpoint(eager=True)
+            fetched = pages.groupBy("load_id").agg(F.count("*").alias("n"), F.bool_and("ok").alias("ok")).collect()
+            self._fetched = {r["load_id"]: (r["n"], r["ok"]) for r in fetched}
+            failed = [lid for lid, (_, ok) in self._fetched.items() if not ok]
+            rows = rows.unionByName(conform_raw(decode_responses(pages, failed).drop("page_offset")))
+        path = new_run_dir(self.spark, "staged")
+        rows.hint("rebalance", "load_id").write.partitionBy("load_id").parquet(path)
+        self._staged = self.spark.read.schema(rows.schema).parquet(path)
+
     def raw_rows(self, load: Row) -> tuple[DataFrame | None, int | None, int | None]:
-        """A load's raw rows, or None when its pages did not all arrive whole.
+        """A staged load's raw rows, or None when its pages did not all arrive whole.
 
         Also returns the pages expected and fetched, for the load report.
         """
         lid = load["load_id"]
-        rows = conform_raw(self.readings.where(F.col("load_id") == F.lit(lid)).select("load_id", *RAW_COLUMNS))
-        expected = fetched = None
-        if self.feed_pages is not None and lid in self._paged_loads():
-            responses = self._responses().where(F.col("load_id") == F.lit(lid))
-            summary = responses.agg(F.count("*").alias("n"), F.bool_and("ok").alias("ok")).first()
-            if summary["n"]:
-                fetched = summary["n"]
-                limit, count = load["page_limit"], load["reported_count"]
-                expected = 0 if not count else (-(-count // limit) if limit and limit > 0 else None)
-                log.info("load %s: pages fetched %s of %s expected", lid, fetched, expected)
-                if not summary["ok"]:
-                    return None, expected, fetched
-                rows = rows.unionByName(conform_raw(decode_responses(responses).drop("page_offset")))
-        return rows, expected, fetched
-
-    def _responses(self) -> DataFrame:
-        """Every page's last response, parsed once per job and checkpointed."""
-        if self._parsed is None:
-            self._parsed = page_responses(self.feed_pages).checkpoint(eager=True)
-        return self._parsed
-
-    def _paged_loads(self) -> set[int]:
-        """Loads with recorded pages (a set bounded by the number of loads)."""
-        if self._paged is None:
-            self._paged = {r["load_id"] for r in self.feed_pages.select("load_id").distinct().collect()}
-        return self._paged
+        fetched, whole = self._fetched.get(lid, (None, True))
+        expected = None
+        if fetched:
+            limit, count = load["page_limit"], load["reported_count"]
+            expected = 0 if not count else (-(-count // limit) if limit and limit > 0 else None)
+            log.info("load %s: pages fetched %s of %s expected", lid, fetched, expected)
+        rows = self._staged.where(F.col("load_id") == F.lit(lid)).select("load_id", *RAW_COLUMNS)
+        return (rows if whole else None), expected, fetched
 
     def _days_of_later_loads(self, load: Row, days: Sequence) -> set:
         """Which of a load's days hold the rows of a load that comes after it."""
@@ -202,8 +202,7 @@ class ObservationJob:
                 self.store.overwrite_partitions(valid.select(*GOOD.fieldNames()), "good", "dataset", "event_date")
             if result.bad_rows:
                 self.stop("bad")
-                bad = classified.where(F.col("bad_reason").isNotNull()).select(*BAD_COLUMNS)
-                self.store.overwrite_partition(bad, "bad", "load_id", lid)
+                self.store.replace_rejects(classified.where(F.col("bad_reason").isNotNull()).select(*BAD_COLUMNS, "load_id"))
         finally:
             classified.unpersist()
         return result
@@ -217,15 +216,7 @@ class ObservationJob:
         return self._watermarks[consumer]
 
     def _read_watermark(self, consumer: str) -> tuple[int, int]:
-        runs = self.store.runs(consumer)
-        if not runs:
-            return 0, 0
-        row = (
-            self.spark.read.schema(METRICS_RUN)
-            .parquet(f"{self.store.path(consumer)}/run={runs[-1]}")
-            .select("covered_ingestion_ts", "covered_load_id")
-            .first()
-        )
+        row = self._metrics(consumer).select("covered_ingestion_ts", "covered_load_id").first()
         if row is None:
             return 0, 0
         return row["covered_ingestion_ts"], row["covered_load_id"]
@@ -400,22 +391,13 @@ class ObservationJob:
         keyed tables (metrics and state). Rows never change.
         """
         from gaugeflow.jobs import maintenance as m
-        from gaugeflow.jobs.store import BAD_STORED, DAY_COUNTS
-
-        target = target_bytes or m.TARGET_FILE_BYTES
-        report = []
-        partitioned = [("good", GOOD, ("dataset", "event_date")), ("bad", BAD_STORED, ("load_id",)),
-                       ("station_day_counts", DAY_COUNTS, ("dataset", "event_date"))]
-        for name, schema, parts in partitioned:
-            before = m.file_count(self.store, name)
-            if name != "bad":
-                self.stop(f"compact:{name}")
-                m.compact_table(self.store, name, schema, parts, target)
-            report.append((name, before, m.file_count(self.store, name), None, None))
+
+        compacted = m.compact(self.store, target_bytes=target_bytes or m.TARGET_FILE_BYTES, stop=self.stop)
+        files = compacted.groupBy("table_name").agg(F.sum("files_before").alias("files_before"), F.sum("files_after").alias("files_after"))
+        report = [(*row, None, None) for row in files.collect()]
+        m.expire_writes(self.store)
         for name in (REPLAY_SAFE, ADDITIVE, "pipeline_state"):
-            before = m.file_count(self.store, name)
-            runs_before, runs_kept = m.expire_runs(self.store, name, keep_runs, self.store.written)
-            report.append((name, before, m.file_count(self.store, name), runs_before, runs_kept))
+            report.append((name, None, None, *m.expire_runs(self.store, name, keep_runs)))
         return self.spark.createDataFrame(
             report,
             "table_name string, files_before long, files_after long, runs_before long, runs_kept long",
@@ -440,10 +422,11 @@ class ObservationJob:
         watermark_after = done or 0
         last = self.reports().agg(F.max(F.struct("ingestion_ts", "load_id")).alias("m")).first()["m"]
         newest = tuple(last) if last else (0, 0)
+        loads = [load for load in loads if again or load["load_id"] not in finished]
+        if loads:
+            self.stage(loads)
         for load in loads:
             key = (load["ingestion_ts"], load["load_id"])
-            if load["load_id"] in finished and not again:
-                continue
             result = self.ingest(load, newest)
             newest = max(newest, key)
             if result.good_rows:

@@ -1,26 +1,34 @@
 """Parquet tables under one base folder.
 
-Layout (every folder is a plain Parquet table):
-
-* ``good/dataset=<d>/event_date=<day>/`` - validated rows. A load replaces
-  exactly the day partitions it delivers (dynamic partition overwrite).
-* ``bad/load_id=<id>/`` - rejected rows. Each load owns one partition, so a
-  retried load rewrites only its own rows and the table only ever grows by load.
-* ``station_day_counts/dataset=<d>/event_date=<day>/`` - per-station partial
-  counts of each stored day, kept beside the facts for replay-safe metrics.
-* ``<keyed table>/run=<n>/`` - keyed tables (metrics, state, load reports) are
-  written whole to a new run folder; readers take the newest run that has a
-  ``_SUCCESS`` marker, so a write that stops half way is never read.
-
-There is one writer at a time. Every write is safe to repeat.
+Every write goes to a folder of its own and changes nothing that readers see.
+The folder ``changes`` says which write holds each partition now. One small file
+there, put in place by a rename, switches any number of partitions, of several
+tables if need be. A job that stops before the rename has changed nothing.
+
+* ``good/write=<w>/dataset=<d>/event_date=<day>/`` - validated rows. A load
+  replaces exactly the days it delivers.
+* ``bad/write=<w>/part=<load id>/`` - rejected rows, one partition per load, or
+  ``part=all`` once they are compacted.
+* ``station_day_counts/write=<w>/dataset=<d>/event_date=<day>/`` - per-station
+  partial counts of each stored day, kept beside the facts for replay-safe metrics.
+* ``<keyed table>/run=<n>/`` - keyed tables (metrics, state) are written whole.
+
+There is one writer at a time. Every write is safe to repeat. Folders that no
+partition uses any more stay until maintenance removes them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
-from gaugeflow.schemas import GOOD, METRICS, STATE, nullable_schema
+from gaugeflow.schemas import BAD_COLUMNS, GOOD, GOOD_COLUMNS, METRICS, METRICS_COLUMNS, STATE, nullable_schema
 
 BAD_STORED = nullable_schema(
     ("date", StringType()),
@@ -33,6 +41,9 @@ BAD_STORED = nullable_schema(
     ("load_id", LongType()),
 )
 
+# As its files are laid out: ``part`` is the load's id, or 'all'.
+BAD_FILES = StructType(BAD_STORED.fields + nullable_schema(("part", StringType())).fields)
+
 DAY_COUNTS = nullable_schema(
     ("station", StringType()),
     ("total", LongType()),
@@ -60,7 +71,9 @@ LOAD_REPORT = nullable_schema(
     ("pages_fetched", LongType()),
 )
 
-
+CHANGES = "changes"
+# What a line of a change says: the partition, its column values, and the folder that holds it from then on (null: none).
+CHANGE = "change LONG, name STRING, part STRING, folder STRING, keys MAP<STRING, STRING>"
 
 
 class TableStore:
@@ -69,8 +82,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
-        # Run folders written through this object, the only ones it may expire.
+        # Folders written through this object, the only ones it may expire.
         self.written: set[str] = set()
+        self._live: dict[str, dict[str, str]] = {}
+        self._parts_of: dict[tuple[str, str], int] = {}
+        self._last_change = 0
 
     # Paths ---------------------------------------------------------------
 
@@ -89,20 +105,102 @@ class TableStore:
     # Init ------------------------------------------------------------------
 
     def init(self) -> None:
-        """Create any missing table as an empty table with its schema."""
+        """Create any missing table: a folder with one empty file that shows its columns."""
         empty = {
-            "good": (GOOD, ["dataset", "event_date"]),
-            "bad": (BAD_STORED, ["load_id"]),
-            "station_day_counts": (DAY_COUNTS, ["dataset", "event_date"]),
+            "good": (GOOD, "dataset=/event_date=1970-01-01"),
+            "bad": (BAD_STORED, "part=0"),
+            "station_day_counts": (DAY_COUNTS, "dataset=/event_date=1970-01-01"),
         }
-        for name, (schema, parts) in empty.items():
+        for name, (schema, part) in empty.items():
             if not self.exists(self.path(name)):
-                self.spark.createDataFrame([], schema).write.partitionBy(*parts).parquet(self.path(name))
+                fields = [f for f in schema.fields if f"{f.name}=" not in part]
+                part = part.replace("dataset=/", "dataset=none/")
+                self.spark.createDataFrame([], StructType(fields)).write.parquet(f"{self.path(name)}/write=none/{part}")
+
+    # Which files are live ---------------------------------------------------
+
+    def live(self, name: str) -> dict[str, str]:
+        """Each partition of a table, and the folder that holds its rows."""
+        folder = self.path(CHANGES)
+        if self.exists(folder):
+            fs = self._fs(folder)
+            leaves = [status.getPath().getName() for status in fs.listStatus(self._hpath(folder))]
+            for leaf in sorted(n for n in leaves if n.endswith(".json") and n[0] not in "._" and int(n[:-5]) > self._last_change):
+                stream = fs.open(self._hpath(f"{folder}/{leaf}"))
+                lines = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+                stream.close()
+                self._apply(list(map(json.loads, lines)))
+        return self._live.setdefault(name, {})
+
+    def _apply(self, lines: list[dict]) -> None:
+        for line in lines:
+            parts, folder = self._live.setdefault(line["name"], {}), line["folder"]
+            parts.pop(line["part"], None)
+            if folder is not None:
+                parts[line["part"]] = folder
+                self._parts_of[line["name"], folder] = self._parts_of.get((line["name"], folder), 0) + 1
+            self._last_change = line["change"]
+
+    def switch(self, changes: dict[str, dict[str, str | None]]) -> None:
+        """Make the given folders hold the given partitions (None: the partition goes), all at once."""
+        if not any(changes.values()):
+            return
+        for name in changes:
+            self.live(name)
+        n = self._last_change + 1
+        lines = [
+            {"change": n, "name": name, "part": part, "folder": folder, "keys": {k: unquote(v) for k, v in (p.split("=", 1) for p in part.split("/") if p)}}
+            for name, parts in changes.items()
+            for part, folder in parts.items()
+        ]
+        folder = self.path(CHANGES)
+        fs, new, final = self._fs(folder), self._hpath(f"{folder}/_{uuid.uuid4().hex}"), self._hpath(f"{folder}/{n:012d}.json")
+        out = fs.create(new)
+        out.write("\n".join(map(json.dumps, lines)).encode())
+        out.close()
+        if fs.exists(final) or not fs.rename(new, final):
+            raise RuntimeError(f"another writer has changed the tables in {self.base}")
+        self._apply(lines)
+
+    def partition_values(self, name: str) -> DataFrame:
+        """Per live day partition: its folder, dataset and day."""
+        rows = [(part, *(unquote(p.split("=", 1)[1]) for p in part.split("/"))) for part in self.live(name)]
+        return self.spark.createDataFrame(rows, "part string, dataset string, day string").select("part", "dataset", F.to_date("day").alias("event_date"))
+
+    def remove_written(self, path: str) -> None:
+        """Delete a folder if this object wrote it."""
+        if path in self.written:
+            self._fs(path).delete(self._hpath(path), True)
+            self.written.discard(path)
 
     # Partitioned tables ------------------------------------------------------
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+    def put(self, df: DataFrame, name: str, *parts: str, spread: bool = True) -> dict[str, str]:
+        """Write ``df`` beside the live files; returns what ``switch`` takes to make its partitions live."""
+        folder = f"write=w{uuid.uuid4().hex[:12]}"
+        path = f"{self.path(name)}/{folder}"
+        (df.hint("rebalance", *parts) if spread else df).write.partitionBy(*parts).parquet(path)
+        self.written.add(path)
+        found = [""]
+        for _ in parts:
+            inside = [(p, s) for p in found for s in self._fs(path).listStatus(self._hpath(f"{path}/{p}")) if s.isDirectory()]
+            found = [f"{p}/{s.getPath().getName()}".lstrip("/") for p, s in inside]
+        return dict.fromkeys(found, folder)
+
+    def read(self, name: str, schema: StructType, parts: Iterable[str] | None = None) -> DataFrame:
+        """The live rows of a table, or of some of its partitions."""
+        live = self.live(name)
+        live = live if parts is None else {p: live[p] for p in parts if p in live}
+        used: dict[str, list[str]] = {}
+        for part, folder in live.items():
+            used.setdefault(folder, []).append(part)
+        paths = []
+        for folder, inside in used.items():
+            whole = len(inside) == self._parts_of[name, folder]
+            paths += [f"{self.path(name)}/{folder}"] if whole else [f"{self.path(name)}/{folder}/{part}" for part in inside]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths).select(*schema.fieldNames())
 
     def good(self) -> DataFrame:
         return self.read("good", GOOD)
@@ -115,20 +213,23 @@ class TableStore:
 
     def overwrite_partitions(self, df: DataFrame, name: str, *parts: str) -> None:
         """Replace exactly the partitions present in ``df``; others stay."""
-        (
-            df.hint("rebalance", *parts)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
-            .parquet(self.path(name))
-        )
+        self.switch({name: self.put(df, name, *parts)})
+
+    def replace_rejects(self, rows: DataFrame) -> None:
+        """Store rejected rows (with ``load_id``) in place of all that their loads had before."""
+        changes = self.put(rows.select(*BAD_STORED.fieldNames(), F.col("load_id").cast("string").alias("part")), "bad", "part")
+        if "part=all" in self.live("bad"):
+            loads = [int(part.split("=")[1]) for part in changes]
+            old = self.read("bad", BAD_FILES, ["part=all"])
+            if loads and not old.where(F.col("load_id").isin(loads)).isEmpty():
+                changes |= {"part=all": None} | self.put(old.where(~F.col("load_id").isin(loads)), "bad", "part")
+        self.switch({"bad": changes})
 
     def overwrite_partition(self, df: DataFrame, name: str, column: str, value) -> None:
         """Replace the single partition ``column=value`` with ``df`` (which lacks that column).
 
-        Used for partitions owned by one writer, such as a load's quarantine rows:
-        the folder is rewritten whole, and a stop half way only means the owner
-        writes it again.
+        Used for folders owned by one writer, such as a load's report: the folder
+        is rewritten whole, and a stop half way only means the owner writes it again.
         """
         df.hint("rebalance").write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
 
@@ -149,17 +250,24 @@ class TableStore:
         return sorted(out)
 
     def latest(self, name: str, schema: StructType, before: int | None = None) -> DataFrame | None:
-        """The newest committed run (optionally older than ``before``), or None."""
-        runs = [r for r in self.runs(name) if before is None or r < before]
-        if not runs:
-            return None
-        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/run={runs[-1]}")
+        """The live run, or the newest one older than ``before``; None if there is none."""
+        if before is None:
+            folder = self.live(name).get("")
+        else:
+            runs = [r for r in self.runs(name) if r < before]
+            folder = f"run={runs[-1]}" if runs else None
+        return None if folder is None else self.spark.read.schema(schema).parquet(f"{self.path(name)}/{folder}")
 
     def write_run(self, df: DataFrame, name: str, run: int) -> None:
-        """Write a whole keyed table as run ``run``; repeating a run rewrites it."""
+        """Write a whole keyed table as run ``run`` and make it live; repeating a run rewrites it."""
+        self.switch({name: self.put_run(df, name, run)})
+
+    def put_run(self, df: DataFrame, name: str, run: int) -> dict[str, str]:
+        """Write a run without making it live; returns what ``switch`` takes to do so."""
         path = f"{self.path(name)}/run={run}"
         df.hint("rebalance").write.mode("overwrite").parquet(path)
         self.written.add(path)
+        return {"": f"run={run}"}
 
     def next_run(self, name: str) -> int:
         runs = self.runs(name)
@@ -173,8 +281,6 @@ class TableStore:
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Register the stored tables as temporary views for ad hoc SQL."""
-        from gaugeflow.schemas import BAD_COLUMNS, GOOD_COLUMNS, METRICS_COLUMNS
-
         views = {
             "good": self.good().select(*GOOD_COLUMNS),
             "bad": self.bad().select(*BAD_COLUMNS),
@@ -191,28 +297,30 @@ class TableStore:
     def register_tables(self, schema: str) -> list[str]:
         """Make the four stored tables readable as ``<schema>.<table>``; returns those names.
 
-        Creates what is absent and changes no row. Days of later loads show up by
-        themselves; metrics and state do once this is called again after a run.
+        The names stand for views that look up the live files whenever they are
+        read, so they show every later load without being registered again.
         """
-        from gaugeflow.schemas import BAD_COLUMNS, GOOD_COLUMNS
-
-        newest = lambda name: f"{self.path(name)}/run={(self.runs(name) or [0])[-1]}"
+        self.init()
+        for name, fields in (("missing_metrics", METRICS_RUN), ("pipeline_state", STATE)):
+            if not self.live(name):
+                self.write_run(self.spark.createDataFrame([], fields), name, 0)
+        dataset, day = "l.keys['dataset']", "CAST(l.keys['event_date'] AS DATE)"
         tables = {
-            "good": ([GOOD[c] for c in GOOD_COLUMNS], self.path("good"), "PARTITIONED BY (dataset, event_date)"),
-            "bad": ([BAD_STORED[c] for c in BAD_COLUMNS], self.path("bad"), "OPTIONS (recursiveFileLookup 'true')"),
-            "missing_metrics": (METRICS.fields, newest("missing_metrics"), ""),
-            "pipeline_state": (STATE.fields, newest("pipeline_state"), ""),
+            "good": ([*GOOD_COLUMNS[:-2], f"{dataset} AS dataset", f"{day} AS event_date"], "write", f"AND f.dataset = {dataset} AND f.event_date = {day}"),
+            "bad": (BAD_COLUMNS, "write", "AND CAST(f.part AS STRING) = l.keys['part']"),
+            "missing_metrics": (METRICS_COLUMNS, "run", ""),
+            "pipeline_state": (STATE.fieldNames(), "run", ""),
         }
-        sql = self.spark.sql
-        # Days are found by listing folders, so that the catalog needs no upkeep after a load.
-        setting = "spark.sql.hive.manageFilesourcePartitions"
-        before = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, "false")
-        sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self.path('catalog')}'")
-        for name, (fields, path, layout) in tables.items():
-            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
-            sql(f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({columns}) USING parquet {layout} LOCATION '{path}'")
-            sql(f"ALTER TABLE {schema}.{name} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(f"{schema}.{name}")
-        self.spark.conf.set(setting, before)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        for name, (columns, folder, partition) in tables.items():
+            self.spark.sql(
+                f"""
+                CREATE OR REPLACE VIEW {schema}.{name} AS
+                WITH lines AS (SELECT from_json(value, '{CHANGE}') AS line FROM text.`{self.path(CHANGES)}`),
+                l AS (SELECT max_by(line.folder, line.change) AS folder, max_by(line.keys, line.change) AS keys
+                      FROM lines WHERE line.name = '{name}' GROUP BY line.part)
+                SELECT {", ".join(columns)} FROM parquet.`{self.path(name)}` AS f
+                JOIN l ON l.folder = concat('{folder}=', f.{folder}) {partition}
+                """
+            )
         return [f"{schema}.{name}" for name in tables]

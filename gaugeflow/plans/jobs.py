@@ -12,10 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.jobs.maintenance import compact
+from gaugeflow.jobs.repair import put_back_repaired, store_feed
 from gaugeflow.jobs.requests import fill_days, read_answers, store_answers
 from gaugeflow.jobs.runner import ADDITIVE, REPLAY_SAFE, ObservationJob, Stop
 from gaugeflow.jobs.store import METRICS_RUN, TableStore
+from gaugeflow.operators import checks
 from gaugeflow.operators.backfill import days_to_reload
+from gaugeflow.operators.maintenance import TARGET_FILE_BYTES
 from gaugeflow.plans.inputs import FEED_TABLES, SPAN_END, SPAN_START, feed, input_signature, table
 from gaugeflow.plans.queries import reload_inputs
 from gaugeflow.schemas import BAD_COLUMNS, GOOD_COLUMNS, METRICS_COLUMNS
@@ -160,12 +164,33 @@ def init_tables(spark: SparkSession, base: str, schema: str = "assignment") -> D
     """
     job = _job(spark, base, "tables")
     job.init([REPLAY_SAFE])
-    job.store.register_tables(schema)
+    names = job.store.register_tables(schema)
     job.run(additive=False)
     job.init([REPLAY_SAFE])
     described = []
-    for name in job.store.register_tables(schema):
+    for name in names:
         stored = spark.table(name)
         rows = stored.count()
         described += [(name.split(".")[-1], i, f.name, f.dataType.simpleString(), rows) for i, f in enumerate(stored.schema, 1)]
     return spark.createDataFrame(described, "table_name string, position int, column_name string, data_type string, table_rows long")
+
+
+def compaction_run(spark: SparkSession, base: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Store every load, then rewrite the fragmented partitions of the stored rows; one row per partition."""
+    job = _job(spark, base, "compaction")
+    job.run(additive=False, replay_safe=False)
+    return compact(job.store, ("good", "bad"), target_bytes)
+
+
+def reprocess_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined readings that a respelled date repairs, once they are back in the stored table."""
+    f = feed(spark, base)
+    store = TableStore(spark, new_run_dir(spark, "repaired-store"))
+    store_feed(store, f)
+    return put_back_repaired(store, f.load_runs).select("load_id", *GOOD_COLUMNS)
+
+
+def check_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Stations whose metrics, as the job keeps them load by load, disagree with the stored readings."""
+    job = completed_run(spark, base, folds=True)
+    return checks.check_metrics(_metrics(job, ADDITIVE), job.store.good())

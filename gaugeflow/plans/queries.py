@@ -133,11 +133,6 @@ def rainfall_extremes(spark: SparkSession, base: str) -> DataFrame:
     return rainfall.rainfall_extremes(stored(spark, base))
 
 
-def reprocess_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantined readings that a respelled date repairs, as the stored table takes them back."""
-    return feed(spark, base).repaired()
-
-
 # Approximate answers and models -----------------------------------------------
 
 
@@ -279,10 +274,6 @@ def additive_totals(spark: SparkSession, base: str) -> DataFrame:
     return summaries.station_metrics(feed(spark, base).valid())
 
 
-def check_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return checks.check_metrics(additive_totals(spark, base), stored(spark, base))
-
-
 # Backfill -------------------------------------------------------------------------
 
 

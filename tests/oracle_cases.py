@@ -20,7 +20,7 @@ BATCH_CASES = {
     "station_reporting_gaps": (queries.station_reporting_gaps, sql.STATION_REPORTING_GAPS_SQL),
     "storm_events": (queries.storm_events, sql.STORM_EVENTS_SQL),
     "rainfall_extremes": (queries.rainfall_extremes, sql.RAINFALL_EXTREMES_SQL),
-    "reprocess_quarantine": (queries.reprocess_quarantine, sql.REPROCESS_QUARANTINE_SQL),
+    "reprocess_quarantine": (jobs.reprocess_quarantine, sql.REPROCESS_QUARANTINE_SQL),
     "missing_pct_by_day": (queries.missing_pct_by_day, sql.MISSING_PCT_BY_DAY_SQL),
     "rolling_missing_pct": (queries.rolling_missing_pct, sql.ROLLING_MISSING_PCT_SQL),
     "top_missing_stations": (queries.top_missing_stations, sql.TOP_MISSING_STATIONS_SQL),
@@ -42,7 +42,7 @@ BATCH_CASES = {
     "check_state_freshness": (queries.check_state_freshness, sql.CHECK_STATE_FRESHNESS_SQL),
     "check_quarantine": (queries.check_quarantine, sql.CHECK_QUARANTINE_SQL),
     "check_ingest": (queries.check_ingest, sql.CHECK_INGEST_SQL),
-    "check_metrics": (queries.check_metrics, sql.CHECK_METRICS_SQL),
+    "check_metrics": (jobs.check_metrics, sql.CHECK_METRICS_SQL),
     "inspect_files": (queries.inspect_files, sql.INSPECT_FILES_SQL),
     "compact_files": (queries.compact_files, sql.COMPACT_FILES_SQL),
     "retain_last_runs": (queries.retain_last_runs, sql.RETAIN_LAST_RUNS_SQL),

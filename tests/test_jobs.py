@@ -135,11 +135,23 @@ def test_stored_tables_are_read_by_name_and_created_once(spark):
     store, tick = TableStore(spark, scratch()), clock()
     job = ObservationJob(spark, store, readings(spark, ROWS), load_runs(spark, LOADS), clock=tick)
     job.init([REPLAY_SAFE])
-    rows = lambda: [spark.table(name).count() for name in store.register_tables("gauges")]
+    names = store.register_tables("gauges")
+    rows = lambda: [spark.table(name).count() for name in names]
     assert rows() == [0, 0, 0, 1]
-    job.run(additive=False)
+    ObservationJob(spark, store, readings(spark, ROWS), load_runs(spark, LOADS[:2]), clock=tick).run(additive=False)
+    assert rows() == [store.good().count(), 0, 3, 1]
+    job.run(additive=False)  # two more loads, one of which replaces the second day
     assert rows() == [store.good().count(), 1, 2, 1]
     job.init([REPLAY_SAFE])
     assert rows() == [store.good().count(), 1, 2, 1]
     assert spark.table("gauges.pipeline_state").first()["last_ingestion_ts_ms"] == 4000
     assert bag(spark.table("gauges.good")) == bag(store.good().drop("load_id"))
+
+
+def test_a_load_reads_only_its_own_staged_rows(spark):
+    job = ObservationJob(spark, TableStore(spark, scratch()), readings(spark, ROWS), load_runs(spark, LOADS))
+    loads = job.load_order()
+    job.stage(loads)
+    rows, _, _ = job.raw_rows(loads[3])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(load_id" in plan and rows.count() == 2
