@@ -30,8 +30,10 @@ from gaugeflow.llm.tables import packed, read_corpus
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Words and pairs of pieces remembered per Python worker; beyond it, they are forgotten and found anew.
-REMEMBERED = 400_000
+# Bytes of words remembered per Python worker, and pairs of pieces; beyond it, they are forgotten and found anew.
+REMEMBERED_BYTES, REMEMBERED_PAIRS = 48 << 20, 200_000
+# What Python needs to remember a word beside its characters and ids.
+WORD_OVERHEAD = 200
 
 
 class PieceTransducer:
@@ -58,7 +60,8 @@ class PieceTransducer:
         written = lambda i: bytes([i - self.bytes_from]) if loaded.is_byte(i) else self.texts[i].replace(BLANK, " ").encode()
         self.written = [b"" if loaded.is_control(i) else written(i) for i in range(size)]
         self.words: dict[str, bytes] = {}  # ids as bytes, which take the least memory
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.held = 0
+        self.fits: dict[int, bool] = {}  # a pair of pieces is kept as one number
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging the best-scored neighbours first, then the leftmost, leaves of a short text."""
@@ -72,13 +75,13 @@ class PieceTransducer:
 
     def free(self, last: int, piece: int) -> bool:
         """Whether the arc for ``piece`` after ``last`` (-1: none) weighs 0."""
-        known = self.fits.get((last, piece))
+        known = self.fits.get(last << 32 | piece)
         if known is None:
             before = [self.texts[last]] if last >= 0 else []
             known = self.merged("".join(before) + self.texts[piece]) == [*before, self.texts[piece]]
-            if len(self.fits) >= REMEMBERED:
+            if len(self.fits) >= REMEMBERED_PAIRS:
                 self.fits.clear()
-            self.fits[last, piece] = known
+            self.fits[last << 32 | piece] = known
         return known
 
     def shortest_path(self, word: str) -> array:
@@ -97,7 +100,7 @@ class PieceTransducer:
                 piece = ids.get(word[at : at + size])
                 if piece is None or at + size in dead:
                     continue
-                free = fits.get((last, piece))
+                free = fits.get(last << 32 | piece)
                 if free or free is None and self.free(last, piece):
                     path.append((at, last, piece))
                     at, last = at + size, piece
@@ -128,17 +131,19 @@ class PieceTransducer:
                 continue
             known = words.get(blanks + word)
             if known is None:
-                if len(words) >= REMEMBERED:
-                    words.clear()
                 known = self.shortest_path(blanks + BLANK + word).tobytes()
                 if len(word) < 64:
+                    if self.held > REMEMBERED_BYTES:
+                        words.clear()
+                        self.held = 0
                     words[blanks + word] = known
+                    self.held += WORD_OVERHEAD + len(known) + 2 * len(word)
             into.frombytes(known)
             blanks = ""
         if blanks:
             into.extend(self.shortest_path(blanks))
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: np.ndarray | array) -> str:
         return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
@@ -184,6 +189,24 @@ def decoded(ids: Column, model: bytes) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, model: bytes) -> Column:
+    """Piece ids of each text and the text that they stand for, as (ids, text), in one pass through Python."""
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transducer = compiled(model)
+        for texts in batches:
+            ids, ends, back = array("i"), [0], []
+            for value in texts:
+                transducer.encode(value.as_py() or "", ids)
+                back.append(transducer.decode(ids[ends[-1] :]))
+                ends.append(len(ids))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
+            yield pa.StructArray.from_arrays([lists, pa.array(back, pa.string())], ["ids", "text"])
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Each row of ``docs`` packed as ``row``, with ``piece_ids`` and the ``decoded`` text.
 
@@ -191,8 +214,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     for blank marks in it, which come back as blanks. Repeated rows stay, and an
     empty table gives an empty result.
     """
-    ids = packed(docs, encoded(docs["text"], model).alias("piece_ids"))
-    return ids.withColumn("decoded", decoded(F.col("piece_ids"), model))
+    both = packed(docs, round_trip(docs["text"], model).alias("both"))
+    return both.select("row", F.col("both.ids").alias("piece_ids"), F.col("both.text").alias("decoded"))
 
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
