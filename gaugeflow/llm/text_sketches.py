@@ -27,15 +27,17 @@ from gaugeflow.session import materialize
 # Words end at blanks. In scripts without blanks, and in runs too long for a word, each character counts as one.
 LETTER = r"[!-\x{DFF}\x{10A0}-\x{177F}\x{1800}-\x{2E7F}]"
 WORD = rf"(?s){LETTER}{{1,40}}+(?!{LETTER})[ \t]*+|."
-# One word in so many, chosen by its hash, ends a passage. So does a line's end.
-PASSAGE_WORDS = 2
+# One word in so many, chosen by its hash, ends a passage. So does a line's end. After the first words of a text,
+# passages are longer: short texts need fine ones to be compared at all, and long texts have enough of either.
+PASSAGE_WORDS, LATER_WORDS = 4, 64
+FIRST_WORDS = 64
 # Where no word does, as in endless repetitions, passages end after so many characters.
-PASSAGE = r"[^\n]{1,200}"
-# A sketch has three rows of eight cells. A digest is in one cell of each row.
-ROWS, ROW_CELLS = 3, 8
+PASSAGE = r"[^\n]{1,300}"
+# A sketch has three rows of four cells. A digest is in one cell of each row.
+ROWS, ROW_CELLS = 3, 4
 # Digests that one small sketch is meant for, and the most it is searched for.
-LOAD = 6
-MOST_FOUND = 16
+LOAD = 3
+MOST_FOUND = 12
 # How often a sketch that fails is replaced by four, each for a part of its digests.
 RETRIES = 4
 
@@ -47,8 +49,9 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def passages(text: Column) -> Column:
     """The passages of a text in order; none for an empty text."""
-    last = lambda word: F.xxhash64(word).bitwiseAND(F.lit(PASSAGE_WORDS - 1)) == 0
-    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.when(last(w), F.concat(w, F.lit("\n"))).otherwise(w))
+    one_in = lambda i: F.when(i < FIRST_WORDS, F.lit(PASSAGE_WORDS - 1)).otherwise(F.lit(LATER_WORDS - 1))
+    last = lambda word, i: F.xxhash64(word).bitwiseAND(one_in(i)) == 0
+    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w, i: F.when(last(w, i), F.concat(w, F.lit("\n"))).otherwise(w))
     return F.regexp_extract_all(F.array_join(words, ""), F.lit(PASSAGE), F.lit(0))
 
 
@@ -128,9 +131,17 @@ def in_parts(sets: Column, parts: Column, shift: int, count: Callable[[Column],
     return F.aggregate(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), part), F.lit(0), lambda a, b: a + b)
 
 
+def unchanged(sets: Column) -> Column:
+    """0 if sketches of a single cell cancel each other, else null: the first and smallest size to try."""
+    cell = lambda side: F.struct(F.size(side), xor_all(side, lambda m: m["digest"]), xor_all(side, lambda m: m["check"]))
+    return F.when(cell(sets["left"]) == cell(sets["right"]), F.lit(0))
+
+
 def differing(sets: Column, retries: int = RETRIES) -> Column:
     """How many digests are in one of two sets only, by subtracting their sketches; null on failure."""
     found = peeled(small_sketch(sets["left"], sets["right"]), F.size(sets["left"]) + F.size(sets["right"]))
+    if retries == RETRIES:
+        found = F.coalesce(unchanged(sets), found)
     if not retries:
         return found
     finer = in_parts(sets, F.lit(4).cast("long"), 24 + 2 * retries, lambda part: differing(part, retries - 1))
@@ -182,13 +193,14 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     and that with the lowest text stands for them where they are the next one.
     Rows without a doc_id are left as they are, and compared with an empty text.
     """
-    texts = docs.select(docs["doc_id"], F.coalesce(docs["text"], F.lit("")).alias("text"))
+    text = F.coalesce(docs["text"], F.lit(""))
+    texts = docs.select(docs["doc_id"], text.alias("text"), passage_digests(text).alias("own"))
     known = texts.where("doc_id is not null")
     lengths = known.groupBy("doc_id").agg(F.max(F.length("text")).alias("longest"))
     order = materialize(following_ids(lengths), "next-ids")
     wanted = order.select(F.col("doc_id").alias("reader"), F.col("next_id").alias("doc_id"), F.floor(F.col("longest") / 4).cast("int").alias("n"))
     starts = known.join(wanted, "doc_id").select(
-        "reader", F.struct(F.substr("text", F.lit(1), F.col("n")).alias("start"), passage_digests(F.col("text")).alias("digests")).alias("next")
+        "reader", F.struct(F.substr("text", F.lit(1), F.col("n")).alias("start"), F.col("own").alias("digests")).alias("next")
     )
     starts = starts.groupBy("reader").agg(F.min("next").alias("next"))
     # Both joins deal the texts out by doc_id alike, so Spark shuffles them once.
@@ -197,8 +209,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     n = F.length("text")
     replaced = F.floor(n / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), n - replaced), F.substr("next.start", F.lit(1), replaced))
-    pairs = pairs.select("doc_id", "text", n.cast("long").alias("n_chars"), F.coalesce(edited, "text").alias("edited"), F.coalesce("next.digests", F.array().cast("array<long>")).alias("next"))
-    sets = pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), passage_digests(F.col("text")).alias("own"), passage_digests(F.col("edited")).alias("changed"), "next")
+    pairs = pairs.select("doc_id", "own", n.cast("long").alias("n_chars"), F.coalesce(edited, "text").alias("edited"), F.coalesce("next.digests", F.array().cast("array<long>")).alias("next"))
+    sets = pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", passage_digests(F.col("edited")).alias("changed"), "next")
     return sets.select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
