@@ -30,7 +30,7 @@ WORD = rf"(?s){LETTER}{{1,40}}+(?!{LETTER})[ \t]*+|."
 # One word in so many, chosen by its hash, ends a passage. So does a line's end. After the first words of a text,
 # passages are longer: short texts need fine ones to be compared at all, and long texts have enough of either.
 PASSAGE_WORDS, LATER_WORDS = 4, 64
-FIRST_WORDS = 64
+FIRST_WORDS = 32
 # Where no word does, as in endless repetitions, passages end after so many characters.
 PASSAGE = r"[^\n]{1,300}"
 # A sketch has three rows of four cells. A digest is in one cell of each row.
