@@ -27,10 +27,13 @@ from gaugeflow.session import materialize
 # Words end at blanks. In scripts without blanks, and in runs too long for a word, each character counts as one.
 LETTER = r"[!-\x{DFF}\x{10A0}-\x{177F}\x{1800}-\x{2E7F}]"
 WORD = rf"(?s){LETTER}{{1,40}}+(?!{LETTER})[ \t]*+|."
-# One word in so many, chosen by its hash, ends a passage. So does a line's end. After the first words of a text,
-# passages are longer: short texts need fine ones to be compared at all, and long texts have enough of either.
-PASSAGE_WORDS, LATER_WORDS = 4, 64
-FIRST_WORDS = 32
+# One word in so many, chosen by its hash, ends a passage. So does a line's end. Short texts need fine passages to be
+# compared at all, and long texts have enough of either: from the first word on that ends a longer one, all are longer.
+PASSAGE_WORDS, LATER_WORDS = 4, 32
+# So many words at least are cut finely, unless the line ends.
+FIRST_WORDS = 16
+# Marks the ends of fine passages. No text holds this code point, which stands for no character.
+FINE_END = "\uffff"
 # Where no word does, as in endless repetitions, passages end after so many characters.
 PASSAGE = r"[^\n]{1,300}"
 # A sketch has three rows of four cells. A digest is in one cell of each row.
@@ -49,10 +52,14 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def passages(text: Column) -> Column:
     """The passages of a text in order; none for an empty text."""
-    one_in = lambda i: F.when(i < FIRST_WORDS, F.lit(PASSAGE_WORDS - 1)).otherwise(F.lit(LATER_WORDS - 1))
-    last = lambda word, i: F.xxhash64(word).bitwiseAND(one_in(i)) == 0
-    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w, i: F.when(last(w, i), F.concat(w, F.lit("\n"))).otherwise(w))
-    return F.regexp_extract_all(F.array_join(words, ""), F.lit(PASSAGE), F.lit(0))
+    one_in = lambda word, n: F.xxhash64(word).bitwiseAND(F.lit(n - 1)) == 0
+    later = lambda word, i: (i >= FIRST_WORDS) & one_in(word, LATER_WORDS)
+    marked_end = lambda word, i: F.when(one_in(word, PASSAGE_WORDS), F.concat(word, F.when(later(word, i), "\n").otherwise(FINE_END))).otherwise(word)
+    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), marked_end)
+    cut = lambda part: F.regexp_extract_all(part, F.lit(PASSAGE), F.lit(0))
+    fine = lambda marked: F.translate(F.substring_index(marked, "\n", 1), FINE_END, "\n")
+    rest = lambda marked: F.translate(F.substr(marked, F.length(F.substring_index(marked, "\n", 1)) + 1), FINE_END, "")
+    return bound(F.array_join(words, ""), lambda marked: F.concat(cut(fine(marked)), cut(rest(marked))))
 
 
 def passage_digests(text: Column) -> Column:
