@@ -202,6 +202,13 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths).select(*schema.fieldNames())
 
+    def read_put(self, name: str, schema: StructType, parts: dict[str, str]) -> DataFrame:
+        """The rows that one ``put`` wrote, which need not be live yet."""
+        paths = {f"{self.path(name)}/{folder}" for folder in parts.values()}
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths).select(*schema.fieldNames())
+
     def good(self) -> DataFrame:
         return self.read("good", GOOD)
 

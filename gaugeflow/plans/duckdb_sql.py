@@ -670,6 +670,84 @@ SELECT load_id, eventtime, datatype, station, CASE WHEN attributes IS NOT NULL T
 FROM c SEMI JOIN takers USING (dataset, event_date, load_id)"""
 )
 
+# Changes between loads -----------------------------------------------------------------
+
+# Each day's loads in order, with the load before and the one after.
+TURNS_CTE = """, turns AS (
+  SELECT *, lag(load_id) OVER w AS previous_id, lead(load_id) OVER w AS next_id
+  FROM (SELECT DISTINCT dataset, event_date, load_id, ingestion_ts FROM valid)
+  WINDOW w AS (PARTITION BY dataset, event_date ORDER BY ingestion_ts, load_id)
+)"""
+
+CHANGE_FEED_SQL = with_stored(
+    TURNS_CTE
+    + """, copies AS (
+  SELECT load_id, dataset, event_date, eventtime, datatype, station, attributes_arr, value, count(*) AS n FROM valid GROUP BY ALL
+), compared AS (
+  SELECT t.load_id, c.* EXCLUDE (load_id, n), n AS after, 0 AS before FROM copies c JOIN turns t USING (dataset, event_date, load_id)
+  UNION ALL
+  SELECT t.load_id, c.* EXCLUDE (load_id, n), 0, n FROM copies c JOIN turns t
+  ON t.dataset = c.dataset AND t.event_date = c.event_date AND t.previous_id = c.load_id
+)
+SELECT load_id, dataset, event_date, eventtime, datatype, station, attributes_arr, value, (sum(after) - sum(before))::BIGINT AS copies
+FROM compared GROUP BY ALL HAVING sum(after) <> sum(before)"""
+)
+
+# The metrics of every station after every load, compared with those after the load before.
+STATION_METRICS_CHANGES_SQL = with_stored(
+    TURNS_CTE
+    + """, held AS (
+  SELECT station, t.load_id, t.ingestion_ts, next_id, n.ingestion_ts AS next_ts, count(*) AS total, count(*) FILTER (WHERE value = 99999) AS missing
+  FROM valid v JOIN turns t USING (dataset, event_date, load_id) LEFT JOIN loads n ON n.load_id = next_id GROUP BY ALL
+), after_load AS (
+  SELECT l.load_id, l.ingestion_ts, s.station, coalesce(sum(total), 0) AS total, coalesce(sum(missing), 0) AS missing
+  FROM loads l CROSS JOIN (SELECT DISTINCT station FROM valid) s LEFT JOIN held h
+  ON h.station = s.station AND (h.ingestion_ts, h.load_id) <= (l.ingestion_ts, l.load_id)
+     AND (next_id IS NULL OR (next_ts, next_id) > (l.ingestion_ts, l.load_id))
+  GROUP BY ALL
+), moved AS (
+  SELECT *, lag(total, 1, 0) OVER w AS total_before, lag(missing, 1, 0) OVER w AS missing_before
+  FROM after_load WINDOW w AS (PARTITION BY station ORDER BY ingestion_ts, load_id)
+)
+SELECT load_id, station, total::BIGINT AS total_observations, missing::BIGINT AS missing_observations,
+       CASE WHEN total = 0 THEN 0.0::DOUBLE ELSE missing * 100.0::DOUBLE / total END AS missing_pct,
+       CASE WHEN total_before > 0 THEN missing_before * 100.0::DOUBLE / total_before END AS previous_pct
+FROM moved WHERE total <> total_before OR missing <> missing_before"""
+)
+
+# A row stays unless a later load was asked for its day and brought rows for it, or repeats its reading.
+RESTORED_CTE = """, asked AS (
+  SELECT dataset, event_date, max((v.ingestion_ts, v.load_id)) AS whole FROM valid v JOIN loads l USING (load_id, dataset)
+  WHERE event_date BETWEEN try_cast(start_day AS DATE) AND try_cast(end_day AS DATE) GROUP BY ALL
+), repeated AS (
+  SELECT dataset, station, datatype, eventtime, max((ingestion_ts, load_id)) AS newest FROM valid GROUP BY ALL
+), restored AS (
+  SELECT v.* FROM valid v JOIN repeated USING (dataset, station, datatype, eventtime) LEFT JOIN asked USING (dataset, event_date)
+  WHERE (ingestion_ts, load_id) = newest AND (whole IS NULL OR newest >= whole)
+)"""
+
+RESTORE_OVERWRITTEN_DAYS_SQL = with_stored(
+    RESTORED_CTE
+    + """
+SELECT eventtime, datatype, station, attributes_arr, value, date_epoch_ms, ingestion_ts, dataset, event_date FROM restored"""
+)
+
+FILL_MISSING_READINGS_SQL = with_stored(
+    RESTORED_CTE
+    + """, times AS (
+  SELECT station, datatype, eventtime, max(value) FILTER (WHERE value BETWEEN 0 AND 300) AS reading FROM restored GROUP BY ALL
+), normed AS (
+  SELECT *, avg(reading) OVER (PARTITION BY station, datatype) AS norm FROM times
+), ratios AS (
+  SELECT *, avg(CASE WHEN norm > 0 THEN reading / norm END) OVER w AS ratio, count(CASE WHEN norm > 0 THEN reading END) OVER w AS n
+  FROM normed WINDOW w AS (PARTITION BY datatype, eventtime)
+)
+SELECT station, datatype, eventtime, coalesce(reading, norm * ratio)::DOUBLE AS value,
+       reading IS NULL AND norm * ratio IS NOT NULL AS estimated,
+       (CASE WHEN reading IS NULL AND norm * ratio IS NOT NULL THEN n ELSE 0 END)::BIGINT AS gauges
+FROM ratios"""
+)
+
 # Requests to the source ---------------------------------------------------------------
 
 # A page's response is its first attempt that is not followed by another one. The order

@@ -7,18 +7,20 @@ back from that store.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.jobs.changes import ROW_CHANGES, STATION_CHANGES, store_new_loads
 from gaugeflow.jobs.maintenance import compact
-from gaugeflow.jobs.repair import put_back_repaired, store_feed
+from gaugeflow.jobs.repair import put_back_repaired, restore_lost, store_feed
 from gaugeflow.jobs.requests import fill_days, read_answers, store_answers
 from gaugeflow.jobs.runner import ADDITIVE, REPLAY_SAFE, ObservationJob, Stop
 from gaugeflow.jobs.store import METRICS_RUN, TableStore
-from gaugeflow.operators import checks
+from gaugeflow.operators import checks, estimates
 from gaugeflow.operators.backfill import days_to_reload
+from gaugeflow.operators.feed import Feed
 from gaugeflow.operators.maintenance import TARGET_FILE_BYTES
 from gaugeflow.plans.inputs import FEED_TABLES, SPAN_END, SPAN_START, feed, input_signature, table
 from gaugeflow.plans.queries import reload_inputs
@@ -38,6 +40,7 @@ def _job(spark: SparkSession, base: str, name: str, **kwargs) -> ObservationJob:
 # covered and the identity of the input files; several questions read
 # different tables of one run.
 _COMPLETED: dict[tuple, ObservationJob] = {}
+_STORES: dict[tuple, TableStore] = {}
 
 
 def completed_run(spark: SparkSession, base: str, folds: bool) -> ObservationJob:
@@ -54,6 +57,16 @@ def completed_run(spark: SparkSession, base: str, folds: bool) -> ObservationJob
     return _COMPLETED[key]
 
 
+def _filled_store(spark: SparkSession, base: str, name: str, fill: Callable[[TableStore, Feed], object]) -> TableStore:
+    """A store that ``fill`` has filled from the feed of ``base``; reused like a completed run."""
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), name, input_signature(spark, base, FEED_TABLES))
+    if key not in _STORES:
+        store = TableStore(spark, new_run_dir(spark, name))
+        fill(store, feed(spark, base))
+        _STORES[key] = store
+    return _STORES[key]
+
+
 def _metrics(job: ObservationJob, consumer: str) -> DataFrame:
     df = job.store.latest(consumer, METRICS_RUN)
     return (df if df is not None else job.spark.createDataFrame([], METRICS_RUN)).select(*METRICS_COLUMNS)
@@ -194,3 +207,28 @@ def check_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Stations whose metrics, as the job keeps them load by load, disagree with the stored readings."""
     job = completed_run(spark, base, folds=True)
     return checks.check_metrics(_metrics(job, ADDITIVE), job.store.good())
+
+
+def change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The rows that each load added to and removed from the stored table, as kept for downstream copies."""
+    return _filled_store(spark, base, "changes", store_new_loads).read("row_changes", ROW_CHANGES)
+
+
+def station_metrics_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per load, the stations whose missing-data metrics it changed."""
+    return _filled_store(spark, base, "changes", store_new_loads).read("station_changes", STATION_CHANGES).drop("ingestion_ts")
+
+
+def _store_and_restore(store: TableStore, f: Feed) -> None:
+    store_feed(store, f)
+    restore_lost(store, f)
+
+
+def restore_overwritten_days(spark: SparkSession, base: str) -> DataFrame:
+    """The stored table once its days have back what a few late rows had replaced."""
+    return _filled_store(spark, base, "restored", _store_and_restore).good().select(*GOOD_COLUMNS)
+
+
+def fill_missing_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Every gauge's series over the restored days, with gaps estimated from the other gauges."""
+    return estimates.fill_missing_readings(_filled_store(spark, base, "restored", _store_and_restore).good())

@@ -21,6 +21,10 @@ BATCH_CASES = {
     "storm_events": (queries.storm_events, sql.STORM_EVENTS_SQL),
     "rainfall_extremes": (queries.rainfall_extremes, sql.RAINFALL_EXTREMES_SQL),
     "reprocess_quarantine": (jobs.reprocess_quarantine, sql.REPROCESS_QUARANTINE_SQL),
+    "change_feed": (jobs.change_feed, sql.CHANGE_FEED_SQL),
+    "station_metrics_changes": (jobs.station_metrics_changes, sql.STATION_METRICS_CHANGES_SQL),
+    "restore_overwritten_days": (jobs.restore_overwritten_days, sql.RESTORE_OVERWRITTEN_DAYS_SQL),
+    "fill_missing_readings": (jobs.fill_missing_readings, sql.FILL_MISSING_READINGS_SQL),
     "missing_pct_by_day": (queries.missing_pct_by_day, sql.MISSING_PCT_BY_DAY_SQL),
     "rolling_missing_pct": (queries.rolling_missing_pct, sql.ROLLING_MISSING_PCT_SQL),
     "top_missing_stations": (queries.top_missing_stations, sql.TOP_MISSING_STATIONS_SQL),
