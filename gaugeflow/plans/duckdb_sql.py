@@ -808,3 +808,16 @@ SELECT eventtime, datatype, station, attributes_arr, value, date_epoch_ms,
        ingestion_ts // 1000000 * 1000 AS ingestion_ts, dataset, event_date
 FROM stored"""
 )
+
+# Days that any request brought valid rows for hold those of the last such request, other days those of the loads.
+FOLLOW_FEED_SQL = (
+    "WITH loaded AS (" + STORED_GOOD_SQL + "), asked AS (WITH "
+    + ANSWERS_CTE.replace("  WHERE q.day BETWEEN DATE '2010-04-01' AND DATE '2010-09-30'\n", "")
+    + CLASSIFIED_CTE
+    + """ SELECT * FROM stored), held AS (
+  SELECT station, value FROM loaded ANTI JOIN asked USING (dataset, event_date) UNION ALL SELECT station, value FROM asked
+)
+SELECT station, count(*)::BIGINT AS total_observations, count(*) FILTER (WHERE value = 99999)::BIGINT AS missing_observations,
+       count(*) FILTER (WHERE value = 99999) * 100.0::DOUBLE / count(*) AS missing_pct
+FROM held GROUP BY station"""
+)

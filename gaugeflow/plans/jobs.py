@@ -26,6 +26,7 @@ from gaugeflow.plans.inputs import FEED_TABLES, SPAN_END, SPAN_START, feed, inpu
 from gaugeflow.plans.queries import reload_inputs
 from gaugeflow.schemas import BAD_COLUMNS, GOOD_COLUMNS, METRICS_COLUMNS
 from gaugeflow.session import materialize, new_run_dir
+from gaugeflow.streaming.jobs import follow_requests
 
 REPORT_COLUMNS = ["load_id", "ingestion_ts", "status", "good_rows", "bad_rows", "days_replaced", "watermark_after"]
 
@@ -232,3 +233,14 @@ def restore_overwritten_days(spark: SparkSession, base: str) -> DataFrame:
 def fill_missing_readings(spark: SparkSession, base: str) -> DataFrame:
     """Every gauge's series over the restored days, with gaps estimated from the other gauges."""
     return estimates.fill_missing_readings(_filled_store(spark, base, "restored", _store_and_restore).good())
+
+
+def follow_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Per-station metrics after a stream of requests has been answered and stored onto the tables of all loads."""
+    root = new_run_dir(spark, "followed")
+    store_feed(TableStore(spark, f"{root}/tables"), feed(spark, base))
+    recorded = table(spark, base, "source_responses")
+    # The file stream reads folders and patterns, so a pattern names the one file.
+    source = f"{base.rstrip('/')}/source_requests.parque[t]"
+    store = follow_requests(spark, source, lambda requests: recorded, f"{root}/tables", f"{root}/checkpoint")
+    return store.latest(REPLAY_SAFE, METRICS_RUN).select(*METRICS_COLUMNS)

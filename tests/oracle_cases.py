@@ -25,6 +25,8 @@ BATCH_CASES = {
     "station_metrics_changes": (jobs.station_metrics_changes, sql.STATION_METRICS_CHANGES_SQL),
     "restore_overwritten_days": (jobs.restore_overwritten_days, sql.RESTORE_OVERWRITTEN_DAYS_SQL),
     "fill_missing_readings": (jobs.fill_missing_readings, sql.FILL_MISSING_READINGS_SQL),
+    # When a station's metrics were last updated depends on when the job ran.
+    "follow_feed": (lambda spark, base: jobs.follow_feed(spark, base).drop("updated_at_ms"), sql.FOLLOW_FEED_SQL),
     "missing_pct_by_day": (queries.missing_pct_by_day, sql.MISSING_PCT_BY_DAY_SQL),
     "rolling_missing_pct": (queries.rolling_missing_pct, sql.ROLLING_MISSING_PCT_SQL),
     "top_missing_stations": (queries.top_missing_stations, sql.TOP_MISSING_STATIONS_SQL),
