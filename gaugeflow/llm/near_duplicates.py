@@ -52,15 +52,16 @@ def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """Rows (doc_id, print), ``print`` being the fingerprint as a signed long."""
+    """Rows (doc_id, text_hash, print), ``print`` being the fingerprint as a signed long."""
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.fromiter((simhash(t, words) for t in batch["text"]), np.uint64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "print": prints.view(np.int64)})
+            yield batch[["doc_id", "text_hash"]].assign(print=prints.view(np.int64))
 
-    ids = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
-    return ids.mapInPandas(per_batch, "doc_id long, print long")
+    text = docs["text"].cast("string")
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return rows.mapInPandas(per_batch, "doc_id long, text_hash long, print long")
 
 
 def struck_out(value: Column, bits: int, which: int) -> Column:
@@ -141,9 +142,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWD
 
 
 def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Rows (doc_id, print, component_id), one per document.
+    """Rows (doc_id, text_hash, print, component, component_id), one per document.
 
-    ``component_id`` is the smallest doc_id that can be reached over links of at
+    ``component`` names a group by a fingerprint in it. ``component_id`` is the smallest doc_id that can be reached over links of at
     most ``max_bits`` differing bits; it is null if no document there has an id.
     A missing text counts as empty, and texts without words share fingerprint 0.
     Repeated rows each stay. An empty table gives an empty result.
@@ -154,7 +155,7 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX
     linked = nodes.join(links, nodes["print"] == links["node"], "left")
     linked = linked.select("print", "first_id", F.coalesce("component", "print").alias("component"))
     least = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = materialize(linked.join(least, "component").select("print", "component_id"), "simhash-classes")
+    classes = materialize(linked.join(least, "component").select("print", "component", "component_id"), "simhash-classes")
     return prints.join(classes, "print")
 
 
@@ -162,12 +163,14 @@ def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: in
     """``docs`` with one document left of each group of near copies: that with the smallest doc_id.
 
     A document without an id goes by a hash of its text. Of rows that repeat the
-    kept id, one stays.
+    kept id and text, one stays. Different texts that share an id count as
+    different documents.
     """
     own_id = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
     groups = near_groups(docs.select(own_id.alias("doc_id"), docs["text"]), words, max_bits)
-    kept = groups.select(F.col("component_id").alias("id")).distinct()
-    return packed(docs, own_id.alias("id")).join(kept, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept")
+    rows = packed(docs, F.struct(own_id.alias("doc_id"), F.xxhash64(docs["text"].cast("string")).alias("text_hash")).alias("kept"))
+    return rows.join(first, "kept", "left_semi").dropDuplicates(["kept"]).select("row.*")
 
 
 def simhash_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -162,8 +162,13 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The true records of all archives in folder ``path``.
 
     Rows: file, at, record_type, record_id, refers_to, payload_digest (base32
-    SHA-1 of the payload as read), payload_bytes. Payloads may be any bytes.
+    SHA-1 of the payload as read), payload_bytes. Payloads may be any bytes. An
+    archive that ends inside a record is an error.
     """
+    # Files are read twice and must be cut at the same places, however many cores there are by then.
+    splits = "spark.sql.files.minPartitionNum"
+    if not spark.conf.get(splits, None):
+        spark.conf.set(splits, str(spark.sparkContext.defaultParallelism))
     found = materialize(fragments(spark, path, f"length long, {DESCRIBED}"), "warc-fragments")
     blocks = found.groupBy("file", "block").agg(F.sum("length").alias("length"))
     before = F.sum("length").over(Window.partitionBy("file").orderBy("block")) - F.col("length")
@@ -188,9 +193,15 @@ def joined(spark: SparkSession, path: str, placed: DataFrame, cut: DataFrame) ->
 
     def per_record(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         about = describe(MAGIC.encode().join(rows.sort_values("at")["data"]))
+        if not about["whole"]:
+            raise ValueError(f"parts of the record at {key[1]} in {key[0]} are missing")
         return pd.DataFrame([{"file": key[0], "at": key[1]} | about])
 
-    return data.select("file", "start", "at", "data").groupBy("file", "start").applyInPandas(per_record, f"file string, at long, {DESCRIBED}")
+    found = data.select("file", "start", "at", "data").groupBy("file", "start").applyInPandas(per_record, f"file string, at long, {DESCRIBED}")
+    found = materialize(found, "warc-joined")
+    if found.count() != cut.count():
+        raise ValueError(f"records in {path} are missing from the second read")
+    return found
 
 
 def warc_round_trip(spark: SparkSession, base: str) -> DataFrame:

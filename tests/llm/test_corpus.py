@@ -152,6 +152,24 @@ def test_one_document_per_group_stays(spark, docs):
     assert 1 in ids and 40 not in ids and {42, 43, 44} & set(ids) == {42}
 
 
+def test_texts_that_share_an_id_are_different_documents(spark):
+    rows = [(5, prose(1)), (5, prose(1)), (5, prose(2)), (5, prose(2) + " again"), (3, prose(3)), (5, prose(3)), (42, prose(4)), (None, None)]
+    kept = near_duplicates.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    groups = [{(5, prose(1))}, {(5, prose(2)), (5, prose(2) + " again")}, {(3, prose(3))}, {(42, prose(4))}, {(None, None)}]
+    found = [tuple(r) for r in kept.collect()]
+    assert len(found) == len(groups) and all(len(group & set(found)) == 1 for group in groups)
+
+
+def test_an_archive_cut_off_inside_a_record_is_an_error(spark, tmp_path):
+    page = [(1, "u", warc.MAGIC * 3 + "x" * 100)]
+    warc.write_warc(spark.createDataFrame(page, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    (tmp_path / "cut").mkdir()
+    whole = b"".join(f.read_bytes() for f in (tmp_path / "w").glob("part-*"))
+    (tmp_path / "cut" / "part-0.txt").write_bytes(whole[:-50])
+    with pytest.raises(Exception, match="missing"):
+        warc.read_warc(spark, str(tmp_path / "cut")).collect()
+
+
 def test_sketches_count_shared_passages(spark, docs):
     rows = {r.doc_id: r for r in text_sketches.compare_with_next(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()}
     text = {r.doc_id: r.text or "" for r in docs.collect() if r.doc_id is not None}
