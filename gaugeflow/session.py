@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 # strict datetime parser rejects near-miss dates instead of raising, and
 # adaptive execution re-plans joins and shuffle sizes at run time. A file-open
 # cost of 1 MiB lets Spark split a small input across all cores (it divides the
-# input bytes by the core count, but never below the open cost); large inputs
-# are still cut at the 128 MiB partition size.
+# input bytes by the core count, but never below the open cost). Readings take
+# only a few bytes each in Parquet, so a task's share ends at 16 MiB: that is some
+# millions of rows already, and a task's memory must not grow with the input.
 SESSION_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(16 * 1024 * 1024),
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.timeParserPolicy": "CORRECTED",
