@@ -155,3 +155,36 @@ def test_a_load_reads_only_its_own_staged_rows(spark):
     rows, _, _ = job.raw_rows(loads[3])
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(load_id" in plan and rows.count() == 2
+
+
+def test_more_loads_need_no_more_spark_jobs(spark):
+    def jobs(n):
+        # Invented loads of one day each.
+        raw = [(i, f"2010-05-{i:02d}T01:00:00", "RATE", "S1", None, i) for i in range(1, n + 1)]
+        logged = [(i, "A", f"2010-05-{i:02d}", f"2010-05-{i:02d}", i * 1000) for i in range(1, n + 1)]
+        store = TableStore(spark, scratch())
+        spark.sparkContext.setJobGroup(store.base, "counted")
+        ObservationJob(spark, store, readings(spark, raw), load_runs(spark, logged)).run()
+        found = len(spark.sparkContext.statusTracker().getJobIdsForGroup(store.base))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert metrics(store, REPLAY_SAFE)["S1"][:2] == (n, 0) and store.good().count() == n
+        return found
+
+    assert jobs(12) <= jobs(3) + 3
+
+
+def test_tables_are_right_between_two_loads(spark):
+    store, hook = TableStore(spark, scratch()), []
+
+    def stop(label):
+        hook.append(label)
+        if hook.count("switch") == 3:
+            raise Stop(label)
+
+    with pytest.raises(Stop):
+        ObservationJob(spark, store, readings(spark, ROWS), load_runs(spark, LOADS), clock=clock(), stop=stop).run()
+    stopped = TableStore(spark, store.base)
+    assert {k: v[:2] for k, v in metrics(stopped, REPLAY_SAFE).items()} == {"S1": (4, 2), "S2": (1, 0), "S3": (1, 1)}
+    assert stopped.good().count() == 6 and {r["last_ingestion_ts_ms"] for r in stopped.state().collect()} == {2000}
+    stopped.register_tables("halfway")
+    assert spark.table("halfway.missing_metrics").count() == 3
