@@ -34,3 +34,8 @@ def bag(df, cols=None):
 
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+def plan(df):
+    """The physical plan, one step a line."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -3,9 +3,10 @@
 import datetime as dt
 import random
 
+from gaugeflow.operators.checks import check_missing_days
 from gaugeflow.operators.feed import Feed
 from gaugeflow.schemas import GOOD_COLUMNS
-from helpers import bag, feed_pages, load_runs, readings
+from helpers import bag, feed_pages, load_runs, plan, readings
 
 
 def simulate(loads, rows):
@@ -63,3 +64,11 @@ def test_respelled_dates_bring_rejected_rows_back_where_their_load_owns_the_day(
     found = Feed(readings(spark, rows), load_runs(spark, loads)).repaired()
     times = {1: dt.datetime(2010, 5, 1, 7), 4: dt.datetime(2010, 5, 2, 8)}
     assert sorted((r.value, r.eventtime == times[r.value]) for r in found.collect()) == [(1, True), (4, True), (4, True)]
+
+
+def test_stored_rows_are_read_once_to_find_missing_days(spark):
+    rows = readings(spark, [(1, "2010-05-01T00:00:00", "RATE", "S1", None, 1), (1, "2010-05-03T00:00:00", "RATE", "S2", None, 1)])
+    stored = Feed(rows, load_runs(spark, [(1, "A", "2010-05-01", "2010-05-03", 100)])).stored()
+    found = check_missing_days(stored, "2010-05-01", "2010-05-03")
+    assert "classified" not in plan(found) and "present-days" in plan(found)
+    assert sorted((r["station"] or "", r["day"].day) for r in found.collect()) == [("", 2), ("S1", 2), ("S1", 3), ("S2", 1), ("S2", 2)]
