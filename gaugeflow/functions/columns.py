@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # Event times arrive as text with no zone, in this exact form.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-# Two-digit fields, a 'T' separator, nothing before or after.
-EVENT_TIME_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Two-digit fields, a 'T' separator, nothing before or after, not even a line end.
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A reading of 99999 means the gauge reported no value; the row is still valid.
 MISSING_SENTINEL = 99999
 
@@ -25,9 +25,12 @@ def parse_event_time(c: str | Column) -> Column:
     Null when the text is null, has any other shape (blanks, a zone, a
     fraction, one-digit fields, another separator) or names a date or time
     that does not exist. Never raises, so bad rows can be quarantined.
+
+    Text of this shape means the same to a cast, which takes a fraction of the
+    time of a parser that is given the format.
     """
     c = _col(c)
-    return F.when(c.rlike(EVENT_TIME_SHAPE), F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)))
+    return F.when(c.rlike(EVENT_TIME_SHAPE), c.try_cast("timestamp"))
 
 
 def split_attributes(c: str | Column) -> Column:

@@ -59,11 +59,12 @@ def normalize(df: DataFrame) -> DataFrame:
     """Add event time (unless already parsed), event day, epoch milliseconds and split flags."""
     if "eventtime" not in df.columns:
         df = df.withColumn("eventtime", parse_event_time("date"))
-    return (
-        df.withColumn("event_date", event_day("eventtime"))
-        .withColumn("date_epoch_ms", epoch_millis("eventtime"))
-        .withColumn("attributes_arr", split_attributes("attributes"))
-    )
+    return add_derived(df.withColumn("event_date", event_day("eventtime")))
+
+
+def add_derived(df: DataFrame) -> DataFrame:
+    """Add epoch milliseconds and split flags to rows with an event time."""
+    return df.withColumn("date_epoch_ms", epoch_millis("eventtime")).withColumn("attributes_arr", split_attributes("attributes"))
 
 
 def valid_rows(classified: DataFrame) -> DataFrame:
@@ -175,29 +176,23 @@ class Feed:
 
     @cached_property
     def _classified(self) -> DataFrame:
-        """Every raw row classified and, when valid, normalised: computed once.
+        """Every raw row classified, with its event day: computed once.
 
         The table is written once to the shared folder; every later step of the
         job (owners, stored rows, rejects, audits) reads it instead of parsing
-        and validating the raw input again.
+        and validating the raw input again. Split flags and epochs are left to
+        the steps that read them, as they cost more to store than to derive.
         """
-        rows = normalize(classify_parsed(self.raw(), self.rules))
-        valid = F.col("bad_reason").isNull()
-        rows = rows.select(
-            *[c for c in rows.columns if c not in ("attributes_arr", "event_date", "date_epoch_ms")],
-            F.when(valid, F.col("attributes_arr")).alias("attributes_arr"),
-            F.when(valid, F.col("event_date")).alias("event_date"),
-            F.when(valid, F.col("date_epoch_ms")).alias("date_epoch_ms"),
-        )
-        return materialize(rows, "classified")
+        rows = classify_parsed(self.raw(), self.rules)
+        return materialize(rows.withColumn("event_date", event_day("eventtime")), "classified")
 
     def classified(self) -> DataFrame:
         """Raw rows with ``bad_reason``; ``eventtime`` holds the parsed date (or null)."""
-        return self._classified.drop("attributes_arr", "event_date", "date_epoch_ms")
+        return self._classified.drop("event_date")
 
     def valid(self) -> DataFrame:
         """Valid rows of every load, normalised, with load id, dataset and stamp."""
-        return self._classified.where(F.col("bad_reason").isNull()).drop("bad_reason")
+        return add_derived(self._classified.where(F.col("bad_reason").isNull()).drop("bad_reason"))
 
     def rejected(self) -> DataFrame:
         return rejected_rows(self.classified()).drop("eventtime")

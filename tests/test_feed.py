@@ -72,3 +72,11 @@ def test_stored_rows_are_read_once_to_find_missing_days(spark):
     found = check_missing_days(stored, "2010-05-01", "2010-05-03")
     assert "classified" not in plan(found) and "present-days" in plan(found)
     assert sorted((r["station"] or "", r["day"].day) for r in found.collect()) == [("", 2), ("S1", 2), ("S1", 3), ("S2", 1), ("S2", 2)]
+
+
+def test_classified_rows_are_kept_without_what_they_give_anyway(spark):
+    rows = readings(spark, [(1, "2010-05-01T00:00:01", "RATE", "S1", "a,,b", 1), (1, "2010-05-01T00:00:01\n", "RATE", "S1", None, 1)])
+    feed = Feed(rows, load_runs(spark, [(1, "A", "2010-05-01", "2010-05-03", 100)]))
+    (row,) = feed.valid().collect()
+    assert (row["attributes_arr"], row["date_epoch_ms"]) == (["a", "", "b"], 1272672001000)
+    assert "array<string>" not in plan(feed.valid())
