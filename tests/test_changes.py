@@ -3,17 +3,19 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeflow.jobs.changes import ROW_CHANGES, STATION_CHANGES, STATION_METRICS, store_new_loads
 from gaugeflow.jobs.repair import restore_lost, store_feed
 from gaugeflow.jobs.runner import REPLAY_SAFE, Stop
 from gaugeflow.jobs.store import METRICS_RUN, TableStore
+from gaugeflow.operators import changes
 from gaugeflow.operators.checks import check_metrics
 from gaugeflow.operators.estimates import fill_missing_readings
 from gaugeflow.operators.feed import Feed
 from gaugeflow.plans.jobs import StopSchedule
 from gaugeflow.schemas import GOOD
-from helpers import bag, load_runs, readings, scratch
+from helpers import bag, load_runs, plan, readings, scratch
 
 D1, D2 = "2010-05-01T{:02d}:00:00", "2010-05-02T{:02d}:00:00"
 ROWS = [
@@ -113,3 +115,12 @@ def test_gaps_are_estimated_from_gauges_that_report_then(spark):
         # S1 reads 1.5 times its mean of 20. S5 never has rain, so it says nothing.
         ("S2", 2): (3, True, 1), ("S2", 3): (None, False, 0), ("S3", 2): (None, False, 0), ("S4", 2): (8, False, 0), ("S5", 2): (0, False, 0),
     }
+
+
+def test_changed_rows_are_shuffled_once_before_they_are_counted_twice(spark, monkeypatch):
+    monkeypatch.setattr(changes, "ROWS_PER_TASK", 2)
+    new = feed(spark).valid()
+    turns = F.broadcast(changes.day_turns(new, new.where("false")))
+    found = plan(changes.row_changes(new, new.where("false"), turns))
+    above = found[: found.index("Exchange rangepartitioning")]
+    assert "Generate" in above and "Exchange" not in above
