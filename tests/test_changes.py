@@ -124,3 +124,10 @@ def test_changed_rows_are_shuffled_once_before_they_are_counted_twice(spark, mon
     found = plan(changes.row_changes(new, new.where("false"), turns))
     above = found[: found.index("Exchange rangepartitioning")]
     assert "Generate" in above and "Exchange" not in above
+
+
+def test_lost_readings_are_found_without_a_join_of_all_rows(spark):
+    f = feed(spark)
+    found = plan(changes.restored_rows(f.stored(), f.valid(), F.broadcast(changes.late_days(f.valid(), f.loads))))
+    above = found[: found.index("Exchange hashpartitioning")]
+    assert "Window" in above and "Join" not in above
