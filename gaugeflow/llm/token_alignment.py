@@ -19,6 +19,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +42,8 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 REMEMBERED = 250_000
 # Documents sent on at once, tokens merged at once, and tokens between two pointers into a document.
 SENT, MERGED, STRIDE = 512, 500_000, 128
+# Documents handed to a Python worker at once. By Spark's own number, the tokens of one batch would take 100 MB several times over.
+RECEIVED = 1_000
 # Pairs of ids counted in a task before it passes them on.
 COUNTED = 2_000_000
 # The most frequent pairs, as 17 bytes each, are broadcast; links of all others are counted by a join.
@@ -188,6 +191,18 @@ def merged_documents(batches: Iterator[pa.RecordBatch], lengths: list[np.ndarray
                 yield batch.slice(start, end - start), Merged(batch.slice(start, end - start), lengths)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = RECEIVED) -> Iterator[None]:
+    """Python workers get at most ``rows`` rows at once in what is run meanwhile."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def encoded(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
     """Rows (doc_id, a, b, at) with the ids of each text; ``at`` is different for every row."""
 
@@ -225,7 +240,8 @@ def linked_pairs(tokens: DataFrame, lengths: list[np.ndarray]) -> DataFrame:
         yield rows()
 
     pairs = tokens.select("a", "b").mapInArrow(per_partition, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs = materialize(pairs, "token-pairs")
+    with small_batches(tokens.sparkSession):
+        pairs = materialize(pairs, "token-pairs")
     id_b = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("id_b")
     most = pairs.groupBy(id_b).agg(F.max("n").alias("most"))
     return materialize(pairs.withColumn("id_b", id_b).join(most, "id_b").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "linked-pairs")
@@ -249,7 +265,8 @@ def align_tokens(docs: DataFrame, files: tuple[bytes, bytes], frequent: int = FR
     tokens, zeros, and an empty string for a hash. Repeated rows each count. An
     empty table gives an empty result.
     """
-    tokens = materialize(encoded(docs, files), "tokens")
+    with small_batches(docs.sparkSession):
+        tokens = materialize(encoded(docs, files), "tokens")
     lengths = TwoTokenizers(*files).lengths
     pairs = linked_pairs(tokens, lengths)
     known, times, best = most_frequent(pairs, frequent)
@@ -271,7 +288,8 @@ def align_tokens(docs: DataFrame, files: tuple[bytes, bytes], frequent: int = FR
             yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
 
     schema = "doc_id long, at long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, rare array<long>"
-    rows = materialize(tokens.mapInArrow(per_partition, schema), "aligned")
+    with small_batches(docs.sparkSession):
+        rows = materialize(tokens.mapInArrow(per_partition, schema), "aligned")
     rare = rows.select("at", F.explode("rare").alias("pair")).groupBy("at", "pair").agg(F.count("*").alias("links")).join(pairs, "pair")
     rare = rare.groupBy("at").agg(F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("more_best"), F.sum(F.col("links") * F.col("n")).alias("more"))
     added = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)

@@ -70,3 +70,18 @@ def test_repeated_rows_and_an_empty_table(spark):
     rows = ta.align_tokens(table, ta.tokenizer_files()).collect()
     assert [r.count_sum for r in rows] == [6, 6, 6] and [r.n_best for r in rows] == [2, 2, 2]
     assert ta.align_tokens(table.limit(0), ta.tokenizer_files()).count() == 0
+
+
+def test_python_workers_get_few_documents_at_once(spark, monkeypatch):
+    key, rows, write = "spark.sql.execution.arrow.maxRecordsPerBatch", {}, ta.materialize
+
+    def watched(df, name):
+        rows[name] = int(spark.conf.get(key))
+        return write(df, name)
+
+    monkeypatch.setattr(ta, "materialize", watched)
+    before = spark.conf.get(key)
+    table = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    assert ta.align_tokens(table, ta.tokenizer_files()).count() == 1
+    assert max(rows[name] for name in ("tokens", "token-pairs", "aligned")) <= ta.RECEIVED
+    assert spark.conf.get(key) == before
