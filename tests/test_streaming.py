@@ -1,5 +1,7 @@
 """Streaming jobs over arriving files, with restarts, against batch answers."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.feed import classify_rows
@@ -45,6 +47,21 @@ def test_daily_counts_drop_rows_more_than_two_days_late(spark):
     assert counts == {"2010-05-10": 3, "2010-05-08": 1, "2010-05-12": 1}
 
 
+def test_a_micro_batch_of_daily_counts_costs_the_same_however_many_came_before(spark):
+    src, out = scratch() + "/in", scratch()
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    for load in (1, 2, 3):
+        arrive(spark, src, [load])
+        jobs.daily_counts_with_lateness(spark, src, out, "2 days")
+    # The state is kept by few tasks, whatever the session's number is, and the session keeps its own.
+    assert len([d for d in os.listdir(f"{out}/_checkpoints/daily_counts/state/0") if d.isdigit()]) == jobs.DAY_TASKS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == tasks
+    # No batch writes days again that it did not change.
+    runs = spark.read.parquet(f"{out}/daily_counts")
+    assert runs.where("event_date = '2010-05-12'").count() < runs.select("run").distinct().count()
+    assert max(r["count"] for r in runs.groupBy("run").count().collect()) == 2
+
+
 def test_streaming_metrics_count_each_batch_once(spark):
     good = spark.createDataFrame(
         [(None, "RATE", s, None, v, 0, 1, 1, "A", None) for s, v in [("S1", 1), ("S1", 99999), ("S2", 3)]],
