@@ -103,3 +103,15 @@ def test_a_load_split_over_files_is_stored_whole_at_any_trigger_size(spark):
     readings(spark, parts[2]).coalesce(1).write.mode("append").parquet(src)
     got = jobs.ingest_stream(spark, src, loads, out, files_per_batch=1)
     assert bag(got.select(*expected.columns)) == bag(expected)
+
+
+def test_the_run_before_a_batch_is_found_without_looking_at_all_runs(spark, monkeypatch):
+    from gaugeflow.jobs.store import TableStore
+
+    store, looked = TableStore(spark, scratch()), []
+    for run in range(5):
+        store.write_run(spark.createDataFrame([("S1", run)], "station string, n long"), "counts", run)
+    exists = store.exists
+    monkeypatch.setattr(store, "exists", lambda path: looked.append(path) or exists(path))
+    assert store.latest("counts", spark.read.parquet(store.path("counts")).drop("run").schema, before=4).first()["n"] == 3
+    assert len([path for path in looked if path.endswith("_SUCCESS")]) == 1
