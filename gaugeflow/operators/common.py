@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Dimension tables such as the load log stay far below this many rows; a side
 # this small is broadcast, anything larger goes through a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
+# Rows that a task groups in memory when nearly every row is a group of its own.
+GROUPED_ROWS = 500_000
 
 
 def ceil_div(n: Column, d: Column) -> Column:
@@ -25,6 +27,16 @@ def load_key(ts: str = "ingestion_ts", load_id: str = "load_id") -> Column:
     return F.struct(F.col(ts).alias("ingestion_ts"), F.col(load_id).alias("load_id"))
 
 
+def together(df: DataFrame, *keys: str) -> DataFrame:
+    """Bring rows with equal ``keys`` together in one shuffle, for any number of groupings that include those keys.
+
+    Only call this on rows that are cheap to count. Grouping alone would shuffle
+    them once per grouping. Of keys that follow each other in the input, as times
+    do, the shuffled rows also compress best.
+    """
+    return df.repartition(1 + df.count() // GROUPED_ROWS, *keys)
+
+
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a dimension side for broadcast after checking its row count.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.columns import MISSING_SENTINEL
-from gaugeflow.operators.common import load_key
+from gaugeflow.operators.common import load_key, together
 
 _KEY = ["station", "datatype"]
 
@@ -96,6 +96,7 @@ def latest_reading_per_key(valid: DataFrame) -> DataFrame:
 
     ``valid`` holds every load's valid rows with ``load_id`` and ``ingestion_ts``.
     """
+    valid = together(valid.select(*_KEY, "eventtime", "ingestion_ts", "load_id", "value"), "eventtime")
     per_load = valid.groupBy(*_KEY, "eventtime", "ingestion_ts", "load_id").agg(F.max("value").alias("v"))
     last = F.max(F.struct(load_key().alias("k"), F.col("v").alias("v")))
     return per_load.groupBy(*_KEY, "eventtime").agg(last.alias("last"), F.count("*").alias("loads")).select(
