@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.columns import event_day, parse_event_time
+from gaugeflow.functions.columns import event_day, event_time_of
 from gaugeflow.operators.common import load_key
 
 DAY_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -95,7 +95,7 @@ def days_to_reload(
     owner = covering.groupBy("dataset", "day").agg(F.max(load_key()).alias("k")).select(
         "dataset", "day", F.col("k.load_id").alias("load_id")
     )
-    delivered = raw.select("load_id", event_day(parse_event_time("date")).alias("day")).where(
+    delivered = raw.select("load_id", event_day(event_time_of(raw)).alias("day")).where(
         F.col("day").isNotNull()
     ).groupBy("load_id", "day").agg(F.count("*").alias("delivered"))
     reported = source_day_counts.select("load_id", "day", "reported_rows").distinct()
